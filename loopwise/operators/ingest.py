@@ -116,3 +116,12 @@ def line_flags(spark: SparkSession, lines: DataFrame) -> DataFrame:
         heartbeat.alias("is_heartbeat"),
         F.col("reason").isNull().alias("is_detection"),
     )
+
+
+def merge_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every per-collector feed stored as ``folder/collector=<id>/`` in one scan.
+
+    Reading the folder is the union of all feeds, with the collector restored
+    from the folder name; duplicates are kept.
+    """
+    return spark.read.option("basePath", folder).parquet(folder)

@@ -212,3 +212,77 @@ def platoons(spark: SparkSession, root: str) -> DataFrame:
 def length_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     """Four natural vehicle length bands."""
     return stats.length_bands(spark, log(spark, root), k)
+
+
+# Appending and resuming -------------------------------------------------------
+
+def append_records(spark: SparkSession, batch: DataFrame, target: str, batch_id: int) -> bool:
+    """Append one batch of records to a topic table, exactly once.
+
+    Copies inside the batch collapse to one row per position, and positions
+    already in the table are left out, so overlapping dumps add nothing; a
+    committed batch id is never written again, so a rerun after a stop adds
+    nothing either.  Returns True when the batch was written.
+    """
+    if store.is_committed(spark, target, batch_id):
+        return False
+    fresh = dedup.log_records(batch)
+    if store.path_exists(spark, target):
+        existing = store.read_committed(spark, target).select("log_partition", "record_offset")
+        fresh = fresh.join(existing, ["log_partition", "record_offset"], "left_anti")
+    store.write_batch(fresh.select(*RECORD_COLUMNS), target, batch_id)
+    return True
+
+
+def log_append(spark: SparkSession, root: str, batches: int = 3) -> DataFrame:
+    """Load the detection dump into an empty topic table in ``batches`` chunks of
+    offsets, running one chunk a second time as after a stop; return the table."""
+    target = new_run_dir(spark, "log_append") + "/traffic"
+    recs = records(spark, root)
+    chunk = F.pmod(F.col("record_offset"), F.lit(batches))
+    for b in range(batches):
+        append_records(spark, recs.where(chunk == b), target, b)
+    append_records(spark, recs.where(chunk == batches - 1), target, batches - 1)
+    return store.read_committed(spark, target).drop("batch_id").select(*RECORD_COLUMNS)
+
+
+def unseen_records(recs: DataFrame, saved: DataFrame | None) -> DataFrame:
+    """Log records above the saved offset of their log partition (all records of
+    partitions without one, or when nothing is saved)."""
+    fresh = dedup.log_records(recs)
+    if saved is None:
+        return fresh
+    marks = F.broadcast(saved.select("log_partition", F.col("record_offset").alias("_saved")))
+    joined = fresh.join(marks, "log_partition", "left")
+    return joined.where(F.col("_saved").isNull() | (F.col("record_offset") > F.col("_saved"))).drop("_saved")
+
+
+def save_position(processed: DataFrame, folder: str, run_id: int) -> None:
+    """Save, after processing, the greatest offset read per log partition."""
+    pos = processed.groupBy("log_partition").agg(F.max("record_offset").alias("record_offset"))
+    store.write_batch(pos, folder, run_id)
+
+
+def saved_position(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The latest saved position per log partition, or None before the first run."""
+    if not store.path_exists(spark, folder):
+        return None
+    return store.latest_rows(store.read_committed(spark, folder), ["log_partition"], [])
+
+
+def resume_scan(spark: SparkSession, root: str, consumer_folder: str | None = None) -> DataFrame:
+    """Records this consumer has not yet seen; its position is saved after the read.
+
+    On the first run (no saved position) every record is returned; later runs
+    with the same ``consumer_folder`` return only records above the saved offsets.
+    """
+    consumer = consumer_folder or new_run_dir(spark, "resume_scan")
+    folder = f"{consumer}/position"
+    saved = saved_position(spark, folder)
+    run_id = 0 if saved is None else int(store.committed_batches(spark, folder).agg(F.max("batch_id")).first()[0]) + 1
+    target = f"{consumer}/output/run={run_id}"
+    unseen = unseen_records(records(spark, root), saved).select(*RECORD_COLUMNS)
+    unseen.write.mode("overwrite").parquet(target)
+    out = spark.read.parquet(target)
+    save_position(out, folder, run_id)
+    return out
