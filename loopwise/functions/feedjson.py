@@ -28,6 +28,7 @@ from loopwise.schemas import (
     PARSED_FIELD_ORDER,
     REQUIRED_FIELDS,
 )
+from loopwise.sources.tables import spread_for_cpu
 
 # Reasons a line is not accepted, in the order they are checked.
 REJECT_REASONS = ["null", "heartbeat", "not_json", "unknown_field", "bad_value", "missing"]
@@ -121,6 +122,7 @@ def with_feed_parse(spark: SparkSession, lines: DataFrame, line_col: str = "line
     Two projections: the first reads each line once (field texts, top-level
     keys, shape); the second converts and decides from those columns.
     """
+    lines = spread_for_cpu(lines)
     line = F.col(line_col)
     keep = [F.col(c) for c in lines.columns]
     # The partition id column is a deliberate optimizer barrier: ``reason``

@@ -15,6 +15,7 @@ from loopwise.functions.avro import (
 from loopwise.operators.dedup import log_records
 from loopwise.operators.lookup import broadcast_if_small
 from loopwise.schemas import FRAME_POSITION
+from loopwise.sources.tables import spread_for_cpu
 
 # Reasons a dumped frame cannot be decoded, in the order they are checked.
 FRAME_REASONS = ["tombstone", "short", "bad_magic", "unknown_schema", "bad_body"]
@@ -48,7 +49,7 @@ def checked_frames(frames: DataFrame, schema_versions: DataFrame) -> DataFrame:
     size = F.octet_length("value")
     header_ok = F.col("value").isNotNull() & (size >= 5) & (F.substring("value", 1, 1) == F.unhex(F.lit("00")))
     body = F.when(header_ok & F.col("_sv_text").isNotNull(), F.expr("substring(value, 6)"))
-    decoded = joined.withColumn("_dec", decode_bodies(body, F.col("_sv_text")))
+    decoded = spread_for_cpu(joined).withColumn("_dec", decode_bodies(body, F.col("_sv_text")))
     reason = (
         F.when(F.col("value").isNull(), F.lit("tombstone"))
         .when(size < 5, F.lit("short"))

@@ -14,3 +14,18 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from folder ``root`` with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work (parsing, decoding).
+
+    A scan yields one task per file split, and a file with a single large row
+    group is one task.  When the scan has fewer tasks than the session's
+    parallelism, the rows are redistributed round-robin first; with many input
+    splits (the normal case on a cluster) nothing changes.  Streaming inputs
+    are left alone.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

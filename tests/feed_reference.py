@@ -63,11 +63,15 @@ def _to_text(value):
     return json.dumps(value)
 
 
-def read_line(line):
-    """Return (reason, fields); reason is None when the line is accepted."""
+def read_line(line, heartbeat_rule=True):
+    """Return (reason, fields); reason is None when the line is accepted.
+
+    With ``heartbeat_rule`` off, lines containing the heartbeat marker are read
+    like any other line (as the parser alone does).
+    """
     if line is None:
         return "null", None
-    if "alive" in line:
+    if heartbeat_rule and "alive" in line:
         return "heartbeat", None
     try:
         obj = json.loads(line, object_pairs_hook=_last_wins,
@@ -102,3 +106,4 @@ def read_line(line):
     if any(fields[name] is None for name in REQUIRED_FIELDS):
         return "missing", fields
     return None, fields
+
