@@ -33,13 +33,16 @@ def running_max(
     out: str,
     include_current: bool,
     ties_included: bool = False,
+    copy_flag: str | None = None,
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` over earlier rows of the same key in ``order``
     (and the current row when ``include_current``).
 
     ``bucket`` must be non-decreasing along ``order`` within a key.  With
     ``ties_included`` the frame is a range frame on the single order column,
-    so rows equal in order see each other.
+    so rows equal in order see each other.  With ``copy_flag``, a boolean
+    column of that name marks rows whose order value equals the previous
+    row's (copies of one position), computed in the same window pass.
     """
     x = df.withColumn(_B, bucket)
     summary = x.groupBy(*keys, _B).agg(F.max(value).alias("_ord_bmax"))
@@ -51,6 +54,8 @@ def running_max(
     else:
         frame = w.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     x = x.withColumn("_ord_in", F.max(value).over(frame))
+    if copy_flag:
+        x = x.withColumn(copy_flag, F.coalesce(F.lag(order[0]).over(w) == F.col(order[0]), F.lit(False)))
     x = x.join(prefix, on=[*keys, _B], how="inner")
     return x.withColumn(out, F.greatest("_ord_before", "_ord_in")).drop(_B, "_ord_before", "_ord_in")
 

@@ -78,12 +78,18 @@ def sliding_count(records: DataFrame, key: str = "collector", time_col: str = "t
 
 
 def with_stream_time(records: DataFrame, partition_col: str = "log_partition",
-                     order_col: str = "record_offset", bucket_width: int = OFFSET_BUCKET) -> DataFrame:
+                     order_col: str = "record_offset", bucket_width: int = OFFSET_BUCKET,
+                     copy_flag: str | None = None) -> DataFrame:
     """Add ``stream_time_ms``: the greatest ``t_ms`` among earlier records of the same
-    log partition in offset order (null for the first).  Needs ``t_ms``."""
+    log partition in offset order (null for the first).  Needs ``t_ms``.
+
+    Copies of a position (identical rows) do not change the stream time of any
+    record, so the input need not be de-duplicated; ``copy_flag`` names a
+    column marking every copy after the first, found in the same window.
+    """
     return running_max(
         records, [partition_col], [order_col], order_bucket(F.col(order_col), bucket_width),
-        "t_ms", "stream_time_ms", include_current=False,
+        "t_ms", "stream_time_ms", include_current=False, copy_flag=copy_flag,
     )
 
 
@@ -134,9 +140,13 @@ def minute_count_final(records: DataFrame, size_ms: int = MINUTE_MS, grace_ms: i
     Late records (by their log partition's stream time) are not counted; a
     window is published only once the greatest passenger-car time passes its
     end plus grace.  Output: collector, window_start_ms, window_end_ms, n, message.
+
+    Copies of a log position are dropped inside the stream-time window (they
+    sit next to each other there), so no separate de-duplicating shuffle runs.
     """
-    pw = passenger_cars(records)
-    on_time = grace_split(pw, size_ms, grace_ms).where(~F.col("is_late"))
+    pw = records.where(F.col("swiss10Class") == PASSENGER_CAR)
+    timed = with_stream_time(with_window(pw, size_ms=size_ms), copy_flag="_is_copy")
+    on_time = timed.where(~F.col("_is_copy") & ~is_late(grace_ms))
     counts = (
         on_time.groupBy("collector", "window_start_ms", "window_end_ms")
         .agg(F.count(F.lit(1)).alias("n"))
