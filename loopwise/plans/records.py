@@ -279,7 +279,8 @@ def resume_scan(spark: SparkSession, root: str, consumer_folder: str | None = No
     consumer = consumer_folder or new_run_dir(spark, "resume_scan")
     folder = f"{consumer}/position"
     saved = saved_position(spark, folder)
-    run_id = 0 if saved is None else int(store.committed_batches(spark, folder).agg(F.max("batch_id")).first()[0]) + 1
+    done = store.committed_ids(spark, folder)
+    run_id = max(done) + 1 if done else 0
     target = f"{consumer}/output/run={run_id}"
     unseen = unseen_records(records(spark, root), saved).select(*RECORD_COLUMNS)
     unseen.write.mode("overwrite").parquet(target)

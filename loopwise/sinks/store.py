@@ -16,22 +16,40 @@ from pyspark.sql import types as T
 COMMITS = "_commits"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return fs.exists(p)
+
+
+def committed_ids(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the committed batches, from a listing of the commit markers (no job runs).
+
+    A marker counts once its write has completed (its ``_SUCCESS`` file exists).
+    """
+    fs, p = _fs_path(spark, f"{root}/{COMMITS}")
+    if not fs.exists(p):
+        return []
+    ids = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
 
 
 def committed_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Ids of the committed batches of a table (empty when none)."""
-    path = f"{root}/{COMMITS}"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "batch_id bigint")
-    return spark.read.schema("batch_id bigint").parquet(path).select("batch_id").distinct()
+    """Ids of the committed batches of a table as a DataFrame (empty when none)."""
+    return spark.createDataFrame([(i,) for i in committed_ids(spark, root)], "batch_id bigint")
 
 
 def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    return path_exists(spark, f"{root}/{COMMITS}/batch_id={batch_id}")
+    return batch_id in committed_ids(spark, root)
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
@@ -63,7 +81,7 @@ def read_committed(spark: SparkSession, root: str, schema: T.StructType | str |
             raise FileNotFoundError(root)
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("bigint"))
     data = reader.option("basePath", root).parquet(root)
-    return data.join(F.broadcast(committed_batches(spark, root)), "batch_id", "left_semi")
+    return data.where(F.col("batch_id").isin(committed_ids(spark, root)))
 
 
 def latest_rows(table: DataFrame, key: list[str], order: list[str]) -> DataFrame:

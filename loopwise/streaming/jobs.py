@@ -172,9 +172,10 @@ def drain_minute_counts(spark: SparkSession, folder: str, grace_ms: int = window
     After a drain the stream is finished; it is not meant to be resumed.
     """
     state = f"{folder}/state"
-    last = store.committed_batches(spark, f"{state}/open").agg(F.max("batch_id")).first()[0]
-    if last is None:
+    done = store.committed_ids(spark, f"{state}/open")
+    if not done:
         return
+    last = max(done)
     open_now = BatchState(spark, f"{state}/open", OPEN_SCHEMA).load(last + 1)
     clock = BatchState(spark, f"{state}/overall", GLOBAL_SCHEMA).load(last + 1).first()
     if clock is None or clock["stream_time_ms"] is None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loopwise.sinks import store
 
@@ -22,11 +21,9 @@ class BatchState:
         self.schema = schema
 
     def load(self, batch_id: int) -> DataFrame:
-        if store.path_exists(self.spark, f"{self.folder}/{store.COMMITS}"):
-            done = store.committed_batches(self.spark, self.folder).where(F.col("batch_id") < batch_id)
-            last = done.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                return self.spark.read.schema(self.schema).parquet(f"{self.folder}/batch_id={last}")
+        earlier = [i for i in store.committed_ids(self.spark, self.folder) if i < batch_id]
+        if earlier:
+            return self.spark.read.schema(self.schema).parquet(f"{self.folder}/batch_id={max(earlier)}")
         return self.spark.createDataFrame([], self.schema)
 
     def save(self, df: DataFrame, batch_id: int) -> None:

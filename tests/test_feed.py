@@ -184,3 +184,20 @@ def test_drop_heartbeats_keeps_the_rest(spark, small_root):
     kept = feed.drop_heartbeats(spark, small_root)
     dropped = lines.where(F.col("line").isNull() | F.col("line").contains("alive"))
     assert kept.count() + dropped.count() == lines.count()
+
+
+def test_text_captures_by_collector(spark, tmp_path):
+    from loopwise.sources.feed import read_text_captures
+    # Capture lines made up for the test.
+    for collector, lines in {"M1": [BASE + ',"seqnum":1,"rcvTime":"1000"}', '{"alive":1}'],
+                             "M2": [BASE + ',"seqnum":7,"rcvTime":"2000"}']}.items():
+        folder = tmp_path / f"collector={collector}"
+        folder.mkdir()
+        (folder / "part.ndjson").write_text("\n".join(lines) + "\n")
+    df = read_text_captures(spark, str(tmp_path), ["M1"])
+    rows = sorted(df.collect(), key=lambda r: r["line"])
+    assert [r["collector"] for r in rows] == ["M1", "M1"]
+    assert [r["seq"] for r in rows] == [None, 1]
+    assert "PartitionFilters: [isnotnull(collector" in df._jdf.queryExecution().executedPlan().toString()
+    accepted = ingest.project_detection(spark, df)
+    assert accepted.count() == 1
