@@ -13,6 +13,7 @@ from loopwise.sources.tables import read_table
 
 
 def feed(spark: SparkSession, root: str) -> DataFrame:
+    """The captured feed lines."""
     return read_table(spark, root, "feed_lines")
 
 

@@ -13,10 +13,12 @@ from loopwise.sources.tables import read_table
 
 
 def frames(spark: SparkSession, root: str) -> DataFrame:
+    """The dumped topic frames."""
     return read_table(spark, root, "avro_frames")
 
 
 def registry(spark: SparkSession, root: str) -> DataFrame:
+    """The writer schemas of the registry."""
     return read_table(spark, root, "schema_versions")
 
 

@@ -19,6 +19,7 @@ from loopwise.sources.tables import read_table
 
 
 def class_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The copied class table rows."""
     return read_table(spark, root, "class_rows")
 
 

@@ -13,6 +13,7 @@ from loopwise.sources.tables import read_table
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:
+    """The detection log as stored (copies included)."""
     return read_table(spark, root, "traffic_records")
 
 
@@ -22,6 +23,7 @@ def log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def passenger_cars(spark: SparkSession, root: str) -> DataFrame:
+    """Passenger-car log records, one per position."""
     return windows.passenger_cars(records(spark, root)).select(*RECORD_COLUMNS)
 
 

@@ -246,3 +246,28 @@ def averages_table(spark: SparkSession, folder: str) -> DataFrame:
     return store.latest_rows(changelog, ["collector"], []).select(
         "collector", "average_headway", "average_gap", "average_length"
     )
+
+
+# Label enrichment -------------------------------------------------------------
+
+def class_label_enrich_stream(spark: SparkSession, source: str, class_rows_path: str, target: str,
+                              checkpoint: str, max_files_per_trigger: int | None = 1) -> StreamingQuery:
+    """Label detections arriving in ``source`` with the class table as it is when
+    each micro-batch runs.
+
+    The class rows are read again for every batch (a stream-static join would
+    keep the files it listed at start), folded to the current label per code
+    and broadcast after a size check; output is committed once per batch.
+    """
+    from loopwise.operators.lookup import latest_by_key, lookup_replace
+    from loopwise.schemas import CLASS_ROWS
+
+    stream = _file_stream(spark, source, TRAFFIC_RECORDS, max_files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if store.is_committed(spark, target, batch_id):
+            return
+        labels = latest_by_key(spark.read.schema(CLASS_ROWS).parquet(class_rows_path))
+        store.write_batch(lookup_replace(log_records(batch).select(*RECORD_COLUMNS), labels), target, batch_id)
+
+    return _run(stream, handle, checkpoint, "class_label_enrich")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loopwise.plans import feed, interchange, lookup, records
+from loopwise.plans import feed, interchange, lookup, records, reports
 from loopwise.plans.reference_sql import reference_sql
 from tests.compare import assert_same
 
@@ -13,6 +13,7 @@ JOBS = {
     **{name: getattr(lookup, name) for name in dir(lookup) if not name.startswith("_")},
     **{name: getattr(interchange, name) for name in dir(interchange) if not name.startswith("_")},
     **{name: getattr(feed, name) for name in dir(feed) if not name.startswith("_")},
+    **{name: getattr(reports, name) for name in dir(reports) if not name.startswith("_")},
 }
 SQL = reference_sql()
 

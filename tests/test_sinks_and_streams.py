@@ -109,3 +109,23 @@ def test_feed_ingest_stream_equals_batch(spark, small_root):
     jobs.feed_ingest_stream(spark, f"{landing}/seg_*", f"{folder}/out", f"{folder}/ck")
     got = store.read_committed(spark, f"{folder}/out").drop("batch_id")
     assert spark_rows(got) == spark_rows(feed.project_detection(spark, small_root))
+
+
+def test_enrich_stream_sees_label_changes_between_batches(spark):
+    folder = _folder(spark, "enrich_stream")
+    classes = f"{folder}/class_rows"
+    row = "id bigint, abrev string, full_text string, ts timestamp"
+    first_ts = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+    spark.createDataFrame([(1, "SWISS10_PW", "Car", first_ts)], row).write.mode("append").parquet(classes)
+    recs = _records(spark, n=40, parts=1).where(F.col("swiss10Class") == "SWISS10_PW")
+    landing = f"{folder}/landing"
+    _stage(recs, landing, F.col("record_offset") < 1020)
+    jobs.class_label_enrich_stream(spark, f"{landing}/seg_*", classes, f"{folder}/out", f"{folder}/ck")
+    later = dt.datetime(2026, 6, 2, tzinfo=dt.timezone.utc)
+    spark.createDataFrame([(2, "SWISS10_PW", "Passenger car", later)], row).write.mode("append").parquet(classes)
+    _stage(recs, landing, F.col("record_offset") >= 1020)
+    jobs.class_label_enrich_stream(spark, f"{landing}/seg_*", classes, f"{folder}/out", f"{folder}/ck")
+    out = store.read_committed(spark, f"{folder}/out")
+    labels = {(r["record_offset"] < 1020, r["swiss10Class"]) for r in out.collect()}
+    assert labels == {(True, "Car"), (False, "Passenger car")}
+    assert out.count() == recs.count()

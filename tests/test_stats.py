@@ -107,3 +107,22 @@ def test_class_model_job_covers_labelled_records(spark, small_root):
     labelled = models.labelled_records(records.log(spark, small_root)).count()
     assert out.count() == labelled
     assert out.where(F.col("predicted").isNull()).count() == 0
+
+
+def test_speed_profile_counts_means_and_v85(spark, small_root):
+    from collections import defaultdict
+
+    from loopwise.plans import reports
+    per = defaultdict(list)
+    for r in _log_rows(small_root):
+        occ = r["headway"] - r["gap"]
+        if occ > 0 and r["length"] > 0:
+            hour = int(r["ts"].timestamp()) // 3600
+            per[(r["collector"], hour)].append(r["length"] / occ * 36.0)
+    got = reports.speed_profile(spark, small_root).collect()
+    assert len(got) == len(per)
+    for r in got:
+        vals = per[(r["collector"], int(r["hour_start"].timestamp()) // 3600)]
+        assert r["n"] == len(vals)
+        assert abs(r["avg_speed_kmh"] - sum(vals) / len(vals)) < 1e-6 * max(1.0, abs(r["avg_speed_kmh"]))
+        assert _rank_ok(vals, r["v85_kmh"], 0.85)
