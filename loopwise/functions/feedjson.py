@@ -91,15 +91,19 @@ def _single_object(line: Column) -> Column:
     return trimmed.endswith("}") & shape_ok
 
 
-def _is_container(line: Column, key: str, text: Column) -> Column:
+def _is_container(line: Column, key: str, text: Column, last_occurrence: bool = True) -> Column:
     """True when the value of ``key`` is a JSON object or array.
 
     Its text form then starts with a bracket -- but so may a string.  For those
-    rare rows the raw line is checked for the key followed by a bracket.  Each
-    field gets its own pattern, so no shared expression is hoisted out of the
+    rare rows the raw line is checked for the key followed by a bracket (at
+    the key's last occurrence, since a repeated key counts last).  Each field
+    gets its own pattern, so no shared expression is hoisted out of the
     conditional and the check really runs for those rows alone.
     """
-    pattern = '"' + key + r'"[ \t\r\n]*:[ \t\r\n]*[\[{]'
+    ws = r"[ \t\r\n]*"
+    pattern = '"' + key + '"' + ws + ":" + ws + r"[\[{]"
+    if last_occurrence:
+        pattern = "(?s)" + pattern + '(?!.*"' + key + '"' + ws + ":)"
     return F.when(text.startswith("{") | text.startswith("["), line.rlike(pattern)).otherwise(F.lit(False))
 
 
@@ -156,9 +160,9 @@ def with_feed_parse(spark: SparkSession, lines: DataFrame, line_col: str = "line
         typed[name] = F.when(~container, text(name))
     uid_id_text = F.col(f"_fp.{uid}.id")
     uid_sub_text = F.col(f"_fp.{uid}.sub")
-    uid_id_container = _is_container(line, "id", uid_id_text)
+    uid_id_container = _is_container(line, "id", uid_id_text, last_occurrence=False)
     bad_terms.append(uid_id_text.isNotNull() & uid_id_container)
-    bad_terms.append(uid_sub_text.isNotNull() & ~_is_container(line, "sub", uid_sub_text))
+    bad_terms.append(uid_sub_text.isNotNull() & ~_is_container(line, "sub", uid_sub_text, last_occurrence=False))
     # The strict reader flags a line it cannot read.  For those rare lines a
     # strict parse tells a syntax error (not JSON) from a well-formed object
     # whose station id is not an object (a bad value).
