@@ -82,13 +82,18 @@ def project_detection(spark: SparkSession, lines: DataFrame) -> DataFrame:
     return distinct_positions(out)
 
 
-def key_and_stamp(detections: DataFrame, key_col: str = "collector", time_col: str = "ts") -> DataFrame:
+def key_and_stamp(detections: DataFrame, key_col: str = "collector", time_col: str | None = "ts") -> DataFrame:
     """Key each detection by the configured collector and stamp it with its
-    ingestion time in epoch milliseconds; the payload's own id and times are ignored."""
+    ingestion time in epoch milliseconds; the payload's own id and times are ignored.
+
+    With ``time_col`` None the records are stamped with the current time, as a
+    live capture would; replays pass the stored ingestion time instead.
+    """
+    stamp = F.current_timestamp() if time_col is None else F.col(time_col)
     return detections.select(
         "log_partition", "seq",
         F.col(key_col).alias("record_key"),
-        F.unix_millis(F.col(time_col)).alias("ts_ms"),
+        F.unix_millis(stamp).alias("ts_ms"),
     )
 
 

@@ -271,3 +271,26 @@ def class_label_enrich_stream(spark: SparkSession, source: str, class_rows_path:
         store.write_batch(lookup_replace(log_records(batch).select(*RECORD_COLUMNS), labels), target, batch_id)
 
     return _run(stream, handle, checkpoint, "class_label_enrich")
+
+
+# Class routing ------------------------------------------------------------------
+
+def class_dispatch_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
+                          max_files_per_trigger: int | None = 1) -> StreamingQuery:
+    """Route detection segments arriving in ``source`` to one folder per class topic.
+
+    Each micro-batch is written partitioned by ``topic`` in offset order and
+    committed once; positions already routed are skipped.
+    """
+    from loopwise.operators.routing import route_by_class
+
+    stream = _file_stream(spark, source, TRAFFIC_RECORDS, max_files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if store.is_committed(spark, target, batch_id):
+            return
+        fresh = _unseen(batch.select(*RECORD_COLUMNS), target, RECORD_POSITION)
+        routed = route_by_class(fresh).sortWithinPartitions("log_partition", "record_offset")
+        store.write_batch(routed, target, batch_id, partition_by=["topic"])
+
+    return _run(stream, handle, checkpoint, "class_dispatch")

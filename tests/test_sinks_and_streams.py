@@ -129,3 +129,24 @@ def test_enrich_stream_sees_label_changes_between_batches(spark):
     labels = {(r["record_offset"] < 1020, r["swiss10Class"]) for r in out.collect()}
     assert labels == {(True, "Car"), (False, "Passenger car")}
     assert out.count() == recs.count()
+
+
+def test_class_dispatch_stream_partitions_records(spark):
+    folder = _folder(spark, "dispatch_stream")
+    recs = _records(spark, n=60)
+    landing = f"{folder}/landing"
+    _stage(recs, landing, F.col("record_offset") < 1030)
+    jobs.class_dispatch_stream(spark, f"{landing}/seg_*", f"{folder}/topics", f"{folder}/ck")
+    _stage(recs, landing, F.col("record_offset") >= 1025)
+    jobs.class_dispatch_stream(spark, f"{landing}/seg_*", f"{folder}/topics", f"{folder}/ck")
+    routed = store.read_committed(spark, f"{folder}/topics").drop("batch_id")
+    assert spark_rows(routed.drop("topic").select(*recs.columns)) == spark_rows(recs)
+    pw = routed.where(F.col("topic") == "traffic-SWISS10_PW")
+    assert pw.count() == recs.where(F.col("swiss10Class") == "SWISS10_PW").count()
+
+
+def test_key_and_stamp_live_time(spark):
+    from loopwise.operators.ingest import key_and_stamp
+    df = spark.createDataFrame([(0, 5, "M1")], "log_partition int, seq bigint, collector string")
+    row = key_and_stamp(df, time_col=None).first()
+    assert row["record_key"] == "M1" and row["ts_ms"] > 1_700_000_000_000
