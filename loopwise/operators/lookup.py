@@ -16,8 +16,14 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting the rows; otherwise leave the join to the planner."""
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, persist: bool = False) -> DataFrame:
+    """Hint a broadcast only after counting the rows; otherwise leave the join to the planner.
+
+    With ``persist`` the table is kept after counting, so a table derived by an
+    expensive aggregation is computed once for the count and the join.
+    """
+    if persist:
+        df = df.persist()
     return F.broadcast(df) if df.count() <= max_rows else df
 
 

@@ -63,7 +63,7 @@ def _robust_stats(df: DataFrame, keys: list[str], measures: dict[str, Column]) -
         F.count(F.lit(1)).alias("group_n"),
         *[F.percentile_approx(expr, 0.5, 10_000).alias(f"{name}_median") for name, expr in measures.items()],
     )
-    dev = df.join(broadcast_if_small(medians), keys)
+    dev = df.join(broadcast_if_small(medians, persist=True), keys)
     mads = dev.groupBy(*keys).agg(*[
         F.percentile_approx(F.abs(expr - F.col(f"{name}_median")), 0.5, 10_000).alias(f"{name}_mad")
         for name, expr in measures.items()
@@ -86,7 +86,7 @@ def anomaly_scores(records: DataFrame, keys: tuple[str, ...] = ("collector", "sw
         "log_gap": F.log1p(F.greatest(F.col("gap"), F.lit(0)).cast("double")),
     }
     stats = _robust_stats(records, keys, measures)
-    joined = records.join(broadcast_if_small(stats), keys)
+    joined = records.join(broadcast_if_small(stats, persist=True), keys)
     zs = {}
     for name, expr in measures.items():
         scale = F.col(f"{name}_mad") * F.lit(MAD_SCALE)

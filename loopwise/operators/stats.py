@@ -173,23 +173,27 @@ def length_bands(spark: SparkSession, records: DataFrame, k: int = 4, value: str
                  max_bins: int = MAX_HISTOGRAM_BINS) -> DataFrame:
     """Split positive lengths into ``k`` contiguous bands with minimal within-band squared deviation.
 
-    Spark reduces the values to a histogram (one row per distinct value, or per
-    equal-width bin when there are more than ``max_bins`` distinct values);
-    the exact 1-D optimisation then runs on that bounded summary.  Output:
+    Spark reduces the values to a histogram in one pass (one row per distinct
+    value, merged into equal-width bins when there are more than ``max_bins``
+    distinct values); the exact 1-D optimisation then runs on that bounded
+    summary.  Output:
     band (1..k by increasing center), center (band mean), n.
     """
     vals = records.where(F.col(value) > 0).select(F.col(value).cast("double").alias("v"))
-    distinct = vals.select("v").distinct().count()
-    if distinct > max_bins:
-        lo, hi = vals.agg(F.min("v"), F.max("v")).first()
-        width = (hi - lo) / max_bins
-        key = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(max_bins - 1))
-    else:
-        key = F.col("v")
-    hist = vals.groupBy(key.alias("b")).agg(
+    exact = vals.groupBy(F.col("v").alias("b")).agg(
         F.count(F.lit(1)).alias("w"), F.sum("v").alias("s"), F.sum(F.col("v") * F.col("v")).alias("q"),
         F.min("v").alias("lo"),
-    ).orderBy("b").toPandas()
+    ).persist()
+    if exact.count() > max_bins:
+        lo, hi = exact.agg(F.min("lo"), F.max("lo")).first()
+        width = (hi - lo) / max_bins
+        binned = F.least(F.floor((F.col("lo") - F.lit(lo)) / F.lit(width)), F.lit(max_bins - 1))
+        summary = exact.groupBy(binned.alias("b")).agg(
+            F.sum("w").alias("w"), F.sum("s").alias("s"), F.sum("q").alias("q"), F.min("lo").alias("lo"))
+    else:
+        summary = exact
+    hist = summary.orderBy("lo").toPandas()
+    exact.unpersist()
     if hist.empty:
         return spark.createDataFrame([], "band int, center double, n bigint")
     bands = _optimal_bands(hist["lo"].to_numpy(), hist["w"].to_numpy(float), hist["s"].to_numpy(float),
