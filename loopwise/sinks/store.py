@@ -71,8 +71,10 @@ def append_once(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     return True
 
 
-def read_committed(spark: SparkSession, root: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """All committed batches of a table, with their ``batch_id``."""
+def read_committed(spark: SparkSession, root: str, schema: T.StructType | str | None = None,
+                   before: int | None = None) -> DataFrame:
+    """All committed batches of a table (only those below ``before`` when given),
+    with their ``batch_id``."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -81,7 +83,8 @@ def read_committed(spark: SparkSession, root: str, schema: T.StructType | str |
             raise FileNotFoundError(root)
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("bigint"))
     data = reader.option("basePath", root).parquet(root)
-    return data.where(F.col("batch_id").isin(committed_ids(spark, root)))
+    ids = [i for i in committed_ids(spark, root) if before is None or i < before]
+    return data.where(F.col("batch_id").isin(ids))
 
 
 def latest_rows(table: DataFrame, key: list[str], order: list[str]) -> DataFrame:

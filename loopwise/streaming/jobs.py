@@ -43,11 +43,13 @@ def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> StreamingQue
     return query
 
 
-def _unseen(batch: DataFrame, target: str, position: list[str]) -> DataFrame:
+def _unseen(batch: DataFrame, target: str, position: list[str], batch_id: int | None = None) -> DataFrame:
     """Rows of the batch whose position is not yet in the target table.
 
-    Only the offset range the batch covers in each log partition is read from
-    the target (literal bounds, so the Parquet scan skips other row groups).
+    Only batches committed before ``batch_id`` count, so a replayed batch is
+    compared with what preceded it, not with its own earlier attempt.  Only
+    the offset range the batch covers in each log partition is read from the
+    target (literal bounds, so the Parquet scan skips other row groups).
     """
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(position)
@@ -61,7 +63,7 @@ def _unseen(batch: DataFrame, target: str, position: list[str]) -> DataFrame:
     for row in bounds:
         c = (F.col(part) == row[part]) & F.col(offset).between(row["lo"], row["hi"])
         cond = c if cond is None else cond | c
-    existing = store.read_committed(spark, target).where(cond).select(*position)
+    existing = store.read_committed(spark, target, before=batch_id).where(cond).select(*position)
     return fresh.join(existing, position, "left_anti")
 
 
@@ -80,7 +82,7 @@ def feed_ingest_stream(spark: SparkSession, source: str, target: str, checkpoint
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.is_committed(spark, target, batch_id):
             return
-        store.write_batch(_unseen(batch, target, FEED_POSITION), target, batch_id)
+        store.write_batch(_unseen(batch, target, FEED_POSITION, batch_id), target, batch_id)
 
     return _run(accepted, handle, checkpoint, "feed_ingest")
 
@@ -208,38 +210,48 @@ def running_average_stream(spark: SparkSession, source: str, folder: str, checkp
     are published as that batch's change rows in ``folder/changelog``.
     Positions already seen are skipped, so replays and copies count once.
     """
-    sums = BatchState(spark, f"{folder}/state/sums", SUMS_SCHEMA)
-    seen = f"{folder}/state/seen"
-    out = f"{folder}/changelog"
     stream = _file_stream(spark, source, TRAFFIC_RECORDS, max_files_per_trigger)
     pw = stream.where(F.col("swiss10Class") == PASSENGER_CAR)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _unseen(batch.select(*RECORD_COLUMNS), seen, RECORD_POSITION).persist()
-        fresh.select("collector", "headway", "gap", "length").createOrReplaceTempView(view)
-        delta = batch.sparkSession.sql(
-            f"SELECT collector, sum(CAST(headway AS DOUBLE)) AS sum_headway, sum(CAST(gap AS DOUBLE)) AS sum_gap, "
-            f"sum(CAST(length AS DOUBLE)) AS sum_length, count(*) AS n FROM {view} GROUP BY collector"
-        )
-        merged = sums.load(batch_id).unionByName(delta).groupBy("collector").agg(
-            F.sum("sum_headway").alias("sum_headway"), F.sum("sum_gap").alias("sum_gap"),
-            F.sum("sum_length").alias("sum_length"), F.sum("n").alias("n"),
-        )
-        changed = merged.join(delta.select("collector"), "collector", "left_semi")
-        rows = changed.select(
-            "collector",
-            (F.col("sum_headway") / F.col("n")).alias("average_headway"),
-            (F.col("sum_gap") / F.col("n")).alias("average_gap"),
-            (F.col("sum_length") / F.col("n")).alias("average_length"),
-        )
-        store.write_batch(rows, out, batch_id)
-        store.write_batch(fresh.select(*RECORD_POSITION), seen, batch_id)
-        sums.save(merged, batch_id)
-        fresh.unpersist()
+        averages_batch(batch, batch_id, folder, view)
 
     return _run(pw, handle, checkpoint, "running_averages")
 
 
+def averages_batch(batch: DataFrame, batch_id: int, folder: str, view: str = "traffic_pw") -> None:
+    """One micro-batch of the running averages: new positions are aggregated with
+    SQL over the view, added to the saved sums and the changed means published.
+
+    Everything it reads comes from batches before ``batch_id`` and everything it
+    writes replaces that batch's own output, so running it again is harmless.
+    """
+    spark = batch.sparkSession
+    sums = BatchState(spark, f"{folder}/state/sums", SUMS_SCHEMA)
+    seen = f"{folder}/state/seen"
+    fresh = _unseen(batch.select(*RECORD_COLUMNS), seen, RECORD_POSITION, batch_id).persist()
+    fresh.select("collector", "headway", "gap", "length").createOrReplaceTempView(view)
+    delta = spark.sql(
+        f"SELECT collector, sum(CAST(headway AS DOUBLE)) AS sum_headway, sum(CAST(gap AS DOUBLE)) AS sum_gap, "
+        f"sum(CAST(length AS DOUBLE)) AS sum_length, count(*) AS n FROM {view} GROUP BY collector"
+    )
+    merged = sums.load(batch_id).unionByName(delta).groupBy("collector").agg(
+        F.sum("sum_headway").alias("sum_headway"), F.sum("sum_gap").alias("sum_gap"),
+        F.sum("sum_length").alias("sum_length"), F.sum("n").alias("n"),
+    )
+    changed = merged.join(delta.select("collector"), "collector", "left_semi")
+    rows = changed.select(
+        "collector",
+        (F.col("sum_headway") / F.col("n")).alias("average_headway"),
+        (F.col("sum_gap") / F.col("n")).alias("average_gap"),
+        (F.col("sum_length") / F.col("n")).alias("average_length"),
+    )
+    store.write_batch(rows, f"{folder}/changelog", batch_id)
+    store.write_batch(fresh.select(*RECORD_POSITION), seen, batch_id)
+    sums.save(merged, batch_id)
+    fresh.unpersist()
+
+
 def averages_table(spark: SparkSession, folder: str) -> DataFrame:
     """The averages table: the latest change row per collector."""
     changelog = store.read_committed(spark, f"{folder}/changelog")
@@ -289,7 +301,7 @@ def class_dispatch_stream(spark: SparkSession, source: str, target: str, checkpo
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.is_committed(spark, target, batch_id):
             return
-        fresh = _unseen(batch.select(*RECORD_COLUMNS), target, RECORD_POSITION)
+        fresh = _unseen(batch.select(*RECORD_COLUMNS), target, RECORD_POSITION, batch_id)
         routed = route_by_class(fresh).sortWithinPartitions("log_partition", "record_offset")
         store.write_batch(routed, target, batch_id, partition_by=["topic"])
 

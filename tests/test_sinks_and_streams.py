@@ -150,3 +150,15 @@ def test_key_and_stamp_live_time(spark):
     df = spark.createDataFrame([(0, 5, "M1")], "log_partition int, seq bigint, collector string")
     row = key_and_stamp(df, time_col=None).first()
     assert row["record_key"] == "M1" and row["ts_ms"] > 1_700_000_000_000
+
+
+def test_replayed_average_batch_counts_once(spark):
+    from loopwise.operators import averages, windows
+    folder = _folder(spark, "avg_replay")
+    recs = _records(spark).where(F.col("swiss10Class") == "SWISS10_PW")
+    first, second = recs.where(F.col("record_offset") < 1200), recs.where(F.col("record_offset") >= 1200)
+    jobs.averages_batch(first, 0, folder)
+    jobs.averages_batch(second, 1, folder)
+    jobs.averages_batch(second, 1, folder)  # the same batch again, as after a crash before its commit
+    expected = averages.keyed_averages(windows.passenger_cars(recs))
+    assert spark_rows(jobs.averages_table(spark, folder)) == spark_rows(expected)
