@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loopwise.functions.timekeys import epoch_ms, utc_hour_start
@@ -49,11 +49,22 @@ def feed_outages(lines: DataFrame, threshold_s: float = 300.0, bucket_ms: int =
 
     Every row counts (null, heartbeat or invalid lines too); repeated rows and
     equal times change nothing.  Times before the first and after the last line
-    are not outages.
+    are not outages.  The per-bucket summary has one row per collector and
+    minute of data, so its window per collector is small.
     """
     t = lines.select("collector", epoch_ms("ts").alias("t_ms"))
-    prev = previous_value(t, ["collector"], "t_ms", order_bucket(F.col("t_ms"), bucket_ms), "prev_ms")
-    gaps = prev.where(F.col("prev_ms").isNotNull() & (F.col("t_ms") - F.col("prev_ms") > F.lit(threshold_s * 1000.0)))
+    threshold_ms = threshold_s * 1000.0
+    if threshold_ms >= bucket_ms:
+        # No gap inside a bucket can exceed the threshold, so outages lie between
+        # consecutive non-empty buckets: each bucket's first time against the
+        # previous bucket's last.  Rows reduce map-side to one per (collector, bucket).
+        per_bucket = t.groupBy("collector", order_bucket(F.col("t_ms"), bucket_ms).alias("_b")).agg(
+            F.min("t_ms").alias("t_ms"), F.max("t_ms").alias("_last"))
+        prev = per_bucket.withColumn(
+            "prev_ms", F.lag("_last").over(Window.partitionBy("collector").orderBy("_b")))
+    else:
+        prev = previous_value(t, ["collector"], "t_ms", order_bucket(F.col("t_ms"), bucket_ms), "prev_ms")
+    gaps = prev.where(F.col("prev_ms").isNotNull() & (F.col("t_ms") - F.col("prev_ms") > F.lit(threshold_ms)))
     return gaps.select(
         "collector",
         F.timestamp_millis("prev_ms").alias("outage_start"),

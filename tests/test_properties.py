@@ -56,3 +56,24 @@ def test_topic_scan_reads_only_its_folder(spark, small_root):
     plan = records.log_scan(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     assert "(topic#" in partition_filters and "= traffic-" in partition_filters
+
+
+def test_outages_short_and_long_thresholds(spark, small_root):
+    import pyarrow.parquet as pq
+
+    from loopwise.operators.quality import feed_outages
+    from loopwise.plans import feed
+    rows = pq.read_table(f"{small_root}/feed_lines.parquet").to_pylist()
+    per = {}
+    for r in rows:
+        per.setdefault(r["collector"], []).append(int(r["ts"].timestamp() * 1000))
+    for threshold in (30.0, 300.0, 1000.0):
+        expected = set()
+        for c, ts in per.items():
+            s = sorted(ts)
+            for a, b in zip(s, s[1:]):
+                if b - a > threshold * 1000:
+                    expected.add((c, a, b))
+        got = {(r["collector"], int(r["outage_start"].timestamp() * 1000), int(r["outage_end"].timestamp() * 1000))
+               for r in feed_outages(feed.feed(spark, small_root), threshold).collect()}
+        assert got == expected, threshold
