@@ -201,3 +201,9 @@ def test_text_captures_by_collector(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(collector" in df._jdf.queryExecution().executedPlan().toString()
     accepted = ingest.project_detection(spark, df)
     assert accepted.count() == 1
+
+
+def test_key_and_stamp_matches_python(spark, case):
+    root, pos = case
+    expected = Counter((k[0], k[1], p["collector"], _us(p["ts"]) // 1000) for k, p in pos.items() if p["reason"] is None)
+    assert spark_rows(feed.key_and_stamp(spark, root)) == expected
