@@ -204,14 +204,20 @@ def running_average_stream(spark: SparkSession, source: str, folder: str, checkp
                            view: str = "traffic_pw") -> StreamingQuery:
     """Maintain per-collector passenger-car means over detection segments arriving in ``source``.
 
-    Each batch is exposed to SQL as the view ``traffic_pw`` (collector,
-    headway, gap, length) and aggregated with a SQL statement; the sums are
+    The arriving records are declared as the streaming view ``traffic_pw_stream``
+    and passenger cars are selected from it with SQL.  Each batch is exposed
+    as the view ``traffic_pw`` (collector, headway, gap, length) and
+    aggregated with a SQL statement; the sums are
     added to the saved per-collector state, and the changed collectors' means
     are published as that batch's change rows in ``folder/changelog``.
     Positions already seen are skipped, so replays and copies count once.
     """
     stream = _file_stream(spark, source, TRAFFIC_RECORDS, max_files_per_trigger)
-    pw = stream.where(F.col("swiss10Class") == PASSENGER_CAR)
+    stream.createOrReplaceTempView(f"{view}_stream")
+    pw = spark.sql(
+        f"SELECT log_partition, record_offset, collector, ts, headway, gap, length, swiss10Class "
+        f"FROM {view}_stream WHERE swiss10Class = '{PASSENGER_CAR}'"
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         averages_batch(batch, batch_id, folder, view)
