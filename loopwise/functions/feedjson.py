@@ -33,15 +33,6 @@ from loopwise.sources.tables import spread_for_cpu
 # Reasons a line is not accepted, in the order they are checked.
 REJECT_REASONS = ["null", "heartbeat", "not_json", "unknown_field", "bad_value", "missing"]
 
-# JSON white space.
-_JSON_WS = " \t\r\n"
-# A JSON string literal (unrolled loop: plain characters, then escapes).
-_STRING_LITERAL = r'"[^"\\]*(?:\\.[^"\\]*)*"'
-# Removes string literals and runs of characters that are neither brackets nor quotes.
-_STRINGS_AND_PLAIN_RUNS = _STRING_LITERAL + r'|[^\[\]{}"]+'
-# Bracket shapes of a plain detection: no nesting, or the nested station id.
-_SIMPLE_SHAPES = r"^\{(\{(\{(\{\})?\})?\})?\}$"
-
 # Strict JSON reading: no single quotes, no NaN/Infinity (leading zeros,
 # comments and unquoted names are already rejected by default).
 _STRICT_JSON = {
@@ -61,34 +52,18 @@ _READ_SCHEMA = (
 
 
 def _single_object(line: Column) -> Column:
-    """True when the text holds one JSON object and nothing after it.
-
-    Readers stop after the first value, so trailing text is ruled out here.
-    With string literals and plain characters removed, only brackets may
-    remain (a stray quote means an unterminated string), the line must end
-    with a closing brace, and the brackets must close the first object exactly
-    at that last brace.  Common shapes are matched by one regular expression;
-    others are scanned bracket by bracket.
+    """True when the text holds one JSON value and nothing after it.
+
+    JSON readers stop after the first value, so trailing text is ruled out by
+    wrapping the line twice and counting top-level elements with a streaming
+    reader: ``[line]`` must hold exactly one element and ``[line,0]`` exactly
+    two.  Text after the first value either breaks the first array (and its
+    count is not one) or closes it early (and the second array then holds one
+    element, not two).
     """
-    trimmed = F.trim(line, F.lit(_JSON_WS))
-    brackets = F.regexp_replace(trimmed, _STRINGS_AND_PLAIN_RUNS, "")
-    delta = F.transform(
-        F.split(brackets, ""),
-        lambda c: F.when(c.isin("{", "["), F.lit(1)).when(c.isin("}", "]"), F.lit(-1)).otherwise(F.lit(0)),
-    )
-    scan = F.aggregate(
-        delta,
-        F.struct(F.lit(0).alias("depth"), F.lit(0).alias("n"), F.lit(False).alias("closed_early")),
-        lambda acc, d: F.struct(
-            (acc["depth"] + d).alias("depth"),
-            (acc["n"] + 1).alias("n"),
-            (acc["closed_early"] | ((acc["depth"] == 0) & (acc["n"] > 0))).alias("closed_early"),
-        ),
-    )
-    shape_ok = F.when(brackets.rlike(_SIMPLE_SHAPES), F.lit(True)).otherwise(
-        ~brackets.contains('"') & brackets.startswith("{") & ~scan["closed_early"]
-    )
-    return trimmed.endswith("}") & shape_ok
+    one = F.json_array_length(F.concat(F.lit("["), line, F.lit("]")))
+    two = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]")))
+    return (one == 1) & (two == 2)
 
 
 def _is_container(line: Column, key: str, text: Column, last_occurrence: bool = True) -> Column:

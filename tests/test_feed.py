@@ -149,6 +149,10 @@ EDGE_LINES = [
     (BASE.replace('"', "'") + "}", "not_json"),
     (BASE + "} trailing", "not_json"),
     (BASE + "}" + BASE + "}", "not_json"),
+    (BASE + "}]", "not_json"),
+    (BASE + "}]}", "not_json"),
+    (BASE + "},0]", "not_json"),
+    (BASE + "}, {}", "not_json"),
     (BASE + "}\r", None),
     ("  " + BASE + "}  ", None),
     ('{"headway":16,"length":621,"swiss10Class":"SWISS10_PW"}', "missing"),
