@@ -14,7 +14,7 @@ from loopwise.functions.timekeys import (
     utc_hour_of_day,
     utc_hour_start,
 )
-from loopwise.operators.ordered import order_bucket, previous_value, running_max
+from loopwise.operators.ordered import order_bucket
 from loopwise.schemas import PASSENGER_CAR
 
 # Record time per bucket when per-station runs are traced in pieces.
@@ -104,22 +104,35 @@ def platoons(records: DataFrame, max_spacing_ms: int = 2_000, min_size: int = 3,
     """Runs of vehicles passing a collector at most ``max_spacing_ms`` apart.
 
     A run starts at a record more than ``max_spacing_ms`` after the previous
-    record of its collector.  Each record takes the latest start at or before
-    it, found with a bucketed running maximum, and runs are then counted by
-    grouping on (collector, start).
+    record of its collector.  One window pass over (collector, time bucket)
+    finds, for every record, the previous record in its bucket and the latest
+    run start so far in the bucket; a per-bucket summary (one row per collector
+    and bucket) decides whether each bucket's first record starts a run and
+    carries the latest earlier start forward.  Runs are then counted by
+    grouping on (collector, run start).  A busy station is spread over its
+    buckets, and the records are sorted once.
     """
-    t = records.select("collector", epoch_ms("ts").alias("t_ms"))
-    bucket = order_bucket(F.col("t_ms"), bucket_ms)
-    prev = previous_value(t, ["collector"], "t_ms", bucket, "prev_ms")
-    starts = prev.withColumn(
-        "start_ms",
-        F.when(F.col("prev_ms").isNull() | (F.col("t_ms") - F.col("prev_ms") > max_spacing_ms), F.col("t_ms")),
-    )
-    runs = running_max(starts, ["collector"], ["t_ms"], order_bucket(F.col("t_ms"), bucket_ms),
-                       "start_ms", "run_start_ms", include_current=True, ties_included=True)
+    gap = F.lit(max_spacing_ms)
+    x = records.select("collector", epoch_ms("ts").alias("t_ms")).withColumn(
+        "_b", order_bucket(F.col("t_ms"), bucket_ms))
+    w = Window.partitionBy("collector", "_b").orderBy("t_ms")
+    x = x.withColumn("_prev", F.lag("t_ms").over(w))
+    x = x.withColumn("_start", F.when(F.col("_prev").isNotNull() & (F.col("t_ms") - F.col("_prev") > gap),
+                                      F.col("t_ms")))
+    x = x.withColumn("_latest", F.max("_start").over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+    per_bucket = x.groupBy("collector", "_b").agg(
+        F.min("t_ms").alias("_first"), F.max("t_ms").alias("_last"), F.max("_start").alias("_inner"))
+    by_bucket = Window.partitionBy("collector").orderBy("_b")
+    prev_last = F.lag("_last").over(by_bucket)
+    per_bucket = per_bucket.withColumn(
+        "_first_start", F.when(prev_last.isNull() | (F.col("_first") - prev_last > gap), F.col("_first")))
+    per_bucket = per_bucket.withColumn(
+        "_before", F.max(F.greatest("_inner", "_first_start")).over(
+            by_bucket.rowsBetween(Window.unboundedPreceding, -1)))
+    joined = x.join(per_bucket.select("collector", "_b", "_first_start", "_before"), ["collector", "_b"])
+    runs = joined.withColumn("run_start_ms", F.greatest("_latest", "_first_start", "_before"))
     sized = runs.groupBy("collector", "run_start_ms").agg(
-        F.count(F.lit(1)).alias("vehicles"), F.max("t_ms").alias("run_end_ms")
-    )
+        F.count(F.lit(1)).alias("vehicles"), F.max("t_ms").alias("run_end_ms"))
     return sized.where(F.col("vehicles") >= min_size).select(
         "collector",
         F.timestamp_millis("run_start_ms").alias("platoon_start"),

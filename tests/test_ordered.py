@@ -56,3 +56,32 @@ def test_previous_value_with_ties(spark):
         values = sorted(p for p, _ in pairs)
         expected = sorted(zip(values, [None] + values[:-1]), key=lambda t: (t[0], t[1] is not None, t[1] or 0))
         assert sorted(pairs, key=lambda t: (t[0], t[1] is not None, t[1] or 0)) == expected
+
+
+def test_platoons_across_bucket_edges(spark):
+    import datetime as dt
+
+    from loopwise.operators.stats import platoons
+    rng = random.Random(11)
+    rows, expected = [], set()
+    for collector in ("hot", "cold"):
+        t, times = 1_780_000_000_000, []
+        for _ in range(800 if collector == "hot" else 80):
+            t += rng.choice([0, 300, 900, 1500, 2000, 2001, 2500, 7000])
+            times.append(t)
+        for t in times:
+            rows.append((collector, dt.datetime.fromtimestamp(t / 1000, tz=dt.timezone.utc)))
+        run = [times[0]]
+        for a, b in zip(times, times[1:]):
+            if b - a > 2000:
+                if len(run) >= 3:
+                    expected.add((collector, run[0], run[-1], len(run)))
+                run = []
+            run.append(b)
+        if len(run) >= 3:
+            expected.add((collector, run[0], run[-1], len(run)))
+    df = spark.createDataFrame(rows, "collector string, ts timestamp")
+    for width in (1_000, 3_000, 60_000):
+        got = {(r["collector"], int(r["platoon_start"].timestamp() * 1000), int(r["platoon_end"].timestamp() * 1000),
+                r["vehicles"]) for r in platoons(df, bucket_ms=width).collect()}
+        assert got == expected, width
