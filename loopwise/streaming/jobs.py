@@ -89,9 +89,10 @@ def feed_ingest_stream(spark: SparkSession, source: str, target: str, checkpoint
 
 # Minute counts ---------------------------------------------------------------
 
-CLOCK_SCHEMA = "log_partition int, stream_time_ms bigint, max_offset bigint"
-OPEN_SCHEMA = "collector string, window_start_ms bigint, n bigint"
-GLOBAL_SCHEMA = "stream_time_ms bigint"
+# One state table per minute-count stream: a row per log partition (its clock and
+# highest offset seen) and a row per open window (its count so far).
+STATE_SCHEMA = ("kind string, log_partition int, stream_time_ms bigint, max_offset bigint, "
+                "collector string, window_start_ms bigint, n bigint")
 
 
 def minute_count_stream(spark: SparkSession, source: str, folder: str, checkpoint: str,
@@ -103,57 +104,52 @@ def minute_count_stream(spark: SparkSession, source: str, folder: str, checkpoin
     positions at or below a partition's saved offset are copies and are
     skipped; each record's stream time is the greater of its partition's saved
     clock and the running maximum of earlier records in the batch; late
-    records are dropped; counts merge into the open windows; windows whose end
-    plus grace the overall stream time has passed are published once to
-    ``folder/messages`` and leave the state.
+    records are dropped; counts merge into the open windows.  A window is
+    published once every log partition's clock has passed its end plus grace
+    (no partition can still count a record into it), to ``folder/messages``,
+    and leaves the state.
     """
-    clocks = BatchState(spark, f"{folder}/state/clocks", CLOCK_SCHEMA)
-    open_windows = BatchState(spark, f"{folder}/state/open", OPEN_SCHEMA)
-    overall = BatchState(spark, f"{folder}/state/overall", GLOBAL_SCHEMA)
+    state = BatchState(spark, f"{folder}/state", STATE_SCHEMA)
     out = f"{folder}/messages"
     stream = _file_stream(spark, source, TRAFFIC_RECORDS, max_files_per_trigger)
     pw = stream.where(F.col("swiss10Class") == PASSENGER_CAR)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        saved = clocks.load(batch_id)
-        fresh = log_records(batch).join(F.broadcast(saved), "log_partition", "left")
+        saved = state.load(batch_id).persist()
+        clocks = saved.where(F.col("kind") == "clock").select("log_partition", "stream_time_ms", "max_offset")
+        open_now = saved.where(F.col("kind") == "open").select("collector", "window_start_ms", "n")
+        fresh = log_records(batch).join(F.broadcast(clocks), "log_partition", "left")
         fresh = fresh.where(F.col("max_offset").isNull() | (F.col("record_offset") > F.col("max_offset")))
         fresh = fresh.select(*RECORD_COLUMNS, F.col("stream_time_ms").alias("saved_clock"))
         timed = windows.with_stream_time(windows.with_window(fresh, size_ms=size_ms))
         timed = timed.withColumn("stream_time_ms", F.greatest("stream_time_ms", "saved_clock"))
         timed = timed.withColumn("is_late", windows.is_late(grace_ms)).persist()
         counts = timed.where(~F.col("is_late")).groupBy("collector", "window_start_ms").agg(
-            F.count(F.lit(1)).alias("n")
-        )
-        merged = (
-            open_windows.load(batch_id).unionByName(counts)
-            .groupBy("collector", "window_start_ms").agg(F.sum("n").alias("n"))
-        )
-        batch_max = timed.agg(F.max("t_ms").alias("m")).first()["m"]
-        prev = overall.load(batch_id).first()
-        known = [v for v in (batch_max, prev["stream_time_ms"] if prev else None) if v is not None]
-        clock = max(known) if known else None
+            F.count(F.lit(1)).alias("n"))
+        merged = open_now.unionByName(counts).groupBy("collector", "window_start_ms").agg(F.sum("n").alias("n"))
+        # One row per log partition: small enough to bring to the driver.
         new_clocks = (
-            saved.select("log_partition", "stream_time_ms", "max_offset")
-            .unionByName(timed.groupBy("log_partition").agg(
+            clocks.unionByName(timed.groupBy("log_partition").agg(
                 F.max("t_ms").alias("stream_time_ms"), F.max("record_offset").alias("max_offset")))
             .groupBy("log_partition").agg(F.max("stream_time_ms").alias("stream_time_ms"),
                                           F.max("max_offset").alias("max_offset"))
-        ).persist()
-        # A window is final once every log partition's clock has passed its end
-        # plus grace: no partition can still count a record into it.
-        safe_clock = new_clocks.agg(F.min("stream_time_ms")).first()[0]
-        if safe_clock is None:
-            closed, still_open = merged.limit(0), merged
-        else:
-            closes = F.col("window_start_ms") + F.lit(size_ms + grace_ms) <= F.lit(safe_clock)
+        ).collect()
+        known = [r["stream_time_ms"] for r in new_clocks if r["stream_time_ms"] is not None]
+        if known:
+            closes = F.col("window_start_ms") + F.lit(size_ms + grace_ms) <= F.lit(min(known))
             closed, still_open = merged.where(closes), merged.where(~closes)
+        else:
+            closed, still_open = merged.limit(0), merged
         store.write_batch(_messages(closed, size_ms), out, batch_id)
-        clocks.save(new_clocks, batch_id)
-        open_windows.save(still_open, batch_id)
-        overall.save(spark.createDataFrame([(clock,)], GLOBAL_SCHEMA), batch_id)
-        new_clocks.unpersist()
+        clock_rows = spark.createDataFrame(
+            [("clock", r["log_partition"], r["stream_time_ms"], r["max_offset"], None, None, None)
+             for r in new_clocks], STATE_SCHEMA)
+        state.save(clock_rows.unionByName(still_open.select(
+            F.lit("open").alias("kind"), F.lit(None).cast("int").alias("log_partition"),
+            F.lit(None).cast("bigint").alias("stream_time_ms"), F.lit(None).cast("bigint").alias("max_offset"),
+            "collector", "window_start_ms", "n")), batch_id)
         timed.unpersist()
+        saved.unpersist()
 
     return _run(pw, handle, checkpoint, "minute_count")
 
@@ -169,20 +165,19 @@ def _messages(counts: DataFrame, size_ms: int) -> DataFrame:
 def drain_minute_counts(spark: SparkSession, folder: str, grace_ms: int = windows.GRACE_MS,
                         size_ms: int = windows.MINUTE_MS) -> None:
     """Declare the end of the input: publish the open windows that the overall
-    stream time has closed (end plus grace passed), as the batch job would.
+    stream time (the greatest partition clock) has closed, as the batch job would.
 
     After a drain the stream is finished; it is not meant to be resumed.
     """
-    state = f"{folder}/state"
-    done = store.committed_ids(spark, f"{state}/open")
+    done = store.committed_ids(spark, f"{folder}/state")
     if not done:
         return
-    last = max(done)
-    open_now = BatchState(spark, f"{state}/open", OPEN_SCHEMA).load(last + 1)
-    clock = BatchState(spark, f"{state}/overall", GLOBAL_SCHEMA).load(last + 1).first()
-    if clock is None or clock["stream_time_ms"] is None:
+    saved = BatchState(spark, f"{folder}/state", STATE_SCHEMA).load(max(done) + 1)
+    clock = saved.where(F.col("kind") == "clock").agg(F.max("stream_time_ms")).first()[0]
+    if clock is None:
         return
-    closes = F.col("window_start_ms") + F.lit(size_ms + grace_ms) <= F.lit(clock["stream_time_ms"])
+    open_now = saved.where(F.col("kind") == "open").select("collector", "window_start_ms", "n")
+    closes = F.col("window_start_ms") + F.lit(size_ms + grace_ms) <= F.lit(clock)
     store.write_batch(_messages(open_now.where(closes), size_ms), f"{folder}/drained", 0)
 
 
