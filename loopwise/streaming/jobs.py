@@ -77,14 +77,16 @@ def feed_ingest_stream(spark: SparkSession, source: str, target: str, checkpoint
     position is written once, across batches, replays and restarts.
     """
     lines = _file_stream(spark, source, FEED_LINES, max_files_per_trigger)
-    accepted = with_feed_parse(spark, lines).where(F.col("reason").isNull()).select(*DETECTION_COLUMNS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.is_committed(spark, target, batch_id):
             return
-        store.write_batch(_unseen(batch, target, FEED_POSITION, batch_id), target, batch_id)
+        # Parsed per micro-batch, where a batch of few large files is spread
+        # over all cores before the CPU-heavy parse.
+        accepted = with_feed_parse(spark, batch).where(F.col("reason").isNull()).select(*DETECTION_COLUMNS)
+        store.write_batch(_unseen(accepted, target, FEED_POSITION, batch_id), target, batch_id)
 
-    return _run(accepted, handle, checkpoint, "feed_ingest")
+    return _run(lines, handle, checkpoint, "feed_ingest")
 
 
 # Minute counts ---------------------------------------------------------------
