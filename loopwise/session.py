@@ -12,13 +12,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution with skew
-# handling, and last-key-wins parsing of JSON objects with a repeated key.
+# handling, Arrow transfer for the batched Python steps, no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
