@@ -24,3 +24,17 @@ def test_counts_prune_columns(spark, small_root):
     plan = _plan(records.tumbling_count(spark, small_root))
     assert "ReadSchema: struct<record_offset:bigint,log_partition:int,collector:string,ts:timestamp" in plan
     assert "headway" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_flagship_shuffles_passenger_cars_once(spark, small_root):
+    import re
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(records.minute_count_final(spark, small_root))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    row_level = [e for e in exchanges if "record_offset" in e]
+    assert row_level == [], exchanges
+    assert sum("_ord_bucket" in e and "log_partition" in e for e in exchanges) >= 1
+    assert "PushedFilters: [IsNotNull(swiss10Class), EqualTo(swiss10Class,SWISS10_PW)" in plan
