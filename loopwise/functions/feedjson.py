@@ -139,10 +139,12 @@ def with_feed_parse(spark: SparkSession, lines: DataFrame, line_col: str = "line
     bad_terms.append(uid_id_text.isNotNull() & uid_id_container)
     bad_terms.append(uid_sub_text.isNotNull() & ~_is_container(line, "sub", uid_sub_text, last_occurrence=False))
     # The strict reader flags a line it cannot read.  For those rare lines a
-    # strict parse tells a syntax error (not JSON) from a well-formed object
-    # whose station id is not an object (a bad value).
+    # second strict read with the station id as plain text tells a syntax error
+    # (not JSON) from a well-formed object whose station id is not an object
+    # (a bad value).
     flagged = F.col("_fp._corrupt").isNotNull()
-    syntax_error = F.when(flagged, F.try_parse_json(line).isNull()).otherwise(F.lit(False))
+    as_text = F.from_json(line, f"struct<`{DETECTION_UID_FIELD}`:string,_corrupt:string>", _STRICT_JSON)
+    syntax_error = F.when(flagged, as_text["_corrupt"].isNotNull()).otherwise(F.lit(False))
     bad_terms.append(flagged)
 
     known = F.array(*[F.lit(f) for f in DETECTION_FIELDS])
