@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,12 +52,12 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.reshape(-1).view(ID)[:n]
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Encode texts with a tokenizer that lower-cases and drops white space.
 
     Such a tokenizer never joins characters across a space, so every word is
-    encoded once and remembered.  Plain words go straight to its BPE model;
-    all others pass through its whole pipeline.
+    encoded once and remembered, as its ids' bytes.  Plain words go straight to
+    the BPE model; all others pass through the whole pipeline.
     """
 
     _PLAIN = re.compile(r"([A-Za-zß-öø-ɏ]+)([.,]?)")
@@ -64,47 +65,29 @@ class WordEncoder:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer, pre_tokenizers
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[str, bytes] = {"": b""}
 
-    def _plain(self, word: str) -> bytes:
-        ids = self.known.get(word)
-        if ids is None:
+    def __missing__(self, word: str) -> bytes:
+        match = self._PLAIN.fullmatch(word)
+        if match is None or not (lower := match[1].lower()).isalpha():
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif lower != word:
+            ids = self[lower] + (self[match[2]] if match[2] else b"")
+        else:
             text = word if word.isascii() else self.as_bytes.pre_tokenize_str(word)[0][0]
-            ids = self.known[word] = np.array([t.id for t in self.model.tokenize(text)], ID).tobytes()
+            ids = array("I", [token.id for token in self.model.tokenize(text)]).tobytes()
+        self[word] = ids
         return ids
 
-    def _learn(self, words: list[str]) -> None:
-        rest = []
-        for word in words:
-            match = self._PLAIN.fullmatch(word)
-            if match and (lower := match[1].lower()).isalpha():
-                self.known[word] = self._plain(lower) + (self.known[match[2]] if match[2] else b"")
-            else:
-                rest.append(word)
-        if rest:
-            encoded = self.tokenizer.encode(rest, is_pretokenized=True, add_special_tokens=False)
-            ends = np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(rest) + 1)) * ID.itemsize
-            ids = np.array(encoded.ids, ID).tobytes()
-            for word, start, end in zip(rest, ends.tolist(), ends[1:].tolist()):
-                self.known[word] = ids[start:end]
-
     def encode(self, text: str) -> bytes:
         """Little-endian 32-bit ids of a whole text."""
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join([self.known[w] for w in words])
-        except KeyError:
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known = {"": b""}
-            marks = [m for m in ".," if m not in self.known]
-            for mark in marks:
-                self.known[mark] = np.array(self.tokenizer.encode(mark, add_special_tokens=False).ids, ID).tobytes()
-            self._learn([w for w in dict.fromkeys(words) if w not in self.known])
-            return b"".join([self.known[w] for w in words])
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 _encoders: dict[int, WordEncoder] = {}
