@@ -41,7 +41,7 @@ LISTING_COST = 8
 MAX_ENUMERATED = 24
 # Shingles whose frequency is remembered to order them; the others count as rare.
 FREQUENT_SHINGLES = 1 << 18
-_COUNT_CHUNK = 1 << 22
+_COUNT_CHUNK = 1 << 21
 # Members compared with a whole list in the first round, and the growth per round.
 LEADERS = 16
 _BITS_PER_SHINGLE = 2
@@ -129,9 +129,9 @@ def _frequent(sets: DataFrame) -> np.ndarray:
         for batch in batches:
             for raw in batch.column(0):
                 held.append(np.frombuffer(raw.as_buffer(), np.uint64))
-                if sum(map(len, held[-1:])) and len(held) % 256 == 0 and sum(map(len, held)) > _COUNT_CHUNK:
-                    yield counted()
-                    held = []
+            if sum(map(len, held)) > _COUNT_CHUNK:
+                yield counted()
+                held = []
         if held:
             yield counted()
 
@@ -263,7 +263,9 @@ def _set_components(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
         found = components(links)
         if done >= longest:
             return found
-        named = lists.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        # Lists with no more members than have led are finished.
+        named = lists.where(F.col("members") > done).join(
+            found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
             "component", F.coalesce("component", "set_id"))
         if done:
             mixed = named.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("mixed"))
