@@ -41,7 +41,7 @@ LISTING_COST = 8
 MAX_ENUMERATED = 24
 # Shingles whose frequency is remembered to order them; the others count as rare.
 FREQUENT_SHINGLES = 1 << 18
-_COUNT_CHUNK = 1 << 21
+_COUNT_CHUNK = 1 << 20
 # Members compared with a whole list in the first round, and the growth per round.
 LEADERS = 16
 _BITS_PER_SHINGLE = 2

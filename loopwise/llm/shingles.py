@@ -15,7 +15,7 @@ import pyarrow as pa
 WIDTH = 5
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 2**64)
-_SLICE_BYTES = 1 << 21
+_SLICE_BYTES = 1 << 19
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 # Rows of texts and sets are wide, so Python steps take them in batches of this size.
-BATCH_BYTES = "8m"
+BATCH_BYTES = "4m"
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
