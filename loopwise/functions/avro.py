@@ -16,6 +16,7 @@ import json
 import struct
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,6 +110,8 @@ def _varlong(buf: bytes, pos: int) -> tuple[int, int]:
         shift += 7
         if shift > 63:
             raise BodyError("varint too long")
+    if result >= 2 ** 64:
+        raise BodyError("varint beyond 64 bits")
     return (result >> 1) ^ -(result & 1), pos
 
 
@@ -201,8 +204,8 @@ def decode_bodies(bodies: pd.Series, schema_texts: pd.Series) -> pd.DataFrame:
     for name, kind in DECODED_FIELDS.items():
         values = [r.get(name) for r in rows]
         if isinstance(kind, T.DoubleType):
-            columns[name] = pd.Series([float("nan") if v is None else v for v in values], dtype="float64")
-            columns[name] = columns[name].where(pd.Series([v is not None for v in values]), None)
+            # An Arrow-backed column tells a stored NaN from a missing value.
+            columns[name] = pd.Series(pa.array(values, pa.float64()), dtype=pd.ArrowDtype(pa.float64()))
         else:
             columns[name] = pd.Series(values, dtype=object)
     return pd.DataFrame(columns)

@@ -19,6 +19,7 @@ from loopwise.schemas import (
     HEARTBEAT_MARKER,
     PARSED_FIELD_ORDER,
 )
+from loopwise.schemas import TRAFFIC_RECORDS
 
 
 def feed_scan(lines: DataFrame, collectors: list[str] | None = None) -> DataFrame:
@@ -129,4 +130,4 @@ def merge_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
     Reading the folder is the union of all feeds, with the collector restored
     from the folder name; duplicates are kept.
     """
-    return spark.read.option("basePath", folder).parquet(folder)
+    return spark.read.schema(TRAFFIC_RECORDS).option("basePath", folder).parquet(folder)

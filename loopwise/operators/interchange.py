@@ -13,7 +13,6 @@ from loopwise.functions.avro import (
     string_hex,
 )
 from loopwise.operators.dedup import log_records
-from loopwise.operators.lookup import broadcast_if_small
 from loopwise.schemas import FRAME_POSITION
 from loopwise.sources.tables import spread_for_cpu
 
@@ -37,13 +36,13 @@ def checked_frames(frames: DataFrame, schema_versions: DataFrame) -> DataFrame:
     """One row per dumped frame with ``schema_id``, the decoded fields and ``reason``
     (first failing check, null when the frame decodes).
 
-    The registry is joined as a size-checked broadcast; only frames whose
+    Only frames whose
     header is valid and whose schema is known are handed to the body decoder.
     """
-    registry = broadcast_if_small(schema_versions.select(
+    registry = schema_versions.select(
         F.col("schema_id").alias("_sv_id"), F.col("subject").alias("_sv_subject"),
         F.col("schema_text").alias("_sv_text"),
-    ))
+    )
     base = log_records(frames, FRAME_POSITION).withColumn("schema_id", schema_id_of(F.col("value")))
     joined = base.join(registry, base["schema_id"] == registry["_sv_id"], "left")
     size = F.octet_length("value")

@@ -1,10 +1,8 @@
 """The class dimension: changelog folding, label lookups and validity intervals.
 
 Class codes match the detections' class text exactly: case, spaces and
-Unicode form matter.  The dimension is small (one row per code, or per code
-revision) but is only broadcast after its size has been checked; beyond the
-limit the joins fall back to a shuffle join, with adaptive execution splitting
-any skewed class.
+Unicode form matter.  The planner broadcasts the dimension while it is small
+and else shuffles, with adaptive execution splitting any skewed class.
 """
 
 from __future__ import annotations
@@ -12,21 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, persist: bool = False) -> DataFrame:
-    """Hint a broadcast only after counting the rows; otherwise leave the join to the planner.
-
-    With ``persist`` the table is kept after counting, so a table derived by an
-    expensive aggregation is computed once for the count and the join.
-    """
-    if persist:
-        df = df.persist()
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def rekey_dimension(class_rows: DataFrame, key: str = "abrev", value: str = "full_text") -> DataFrame:
     """Copied class rows as a changelog keyed by code: (id, ts, code, label).
 
@@ -57,7 +40,7 @@ def lookup_replace(records: DataFrame, labels: DataFrame, on: str = "swiss10Clas
     Records whose code has no label are dropped.  The label table is broadcast
     when small, so the records are not shuffled.
     """
-    dim = broadcast_if_small(labels.select(F.col(key).alias("_lk_code"), F.col(value).alias("_lk_label")))
+    dim = labels.select(F.col(key).alias("_lk_code"), F.col(value).alias("_lk_label"))
     joined = records.join(dim, records[on] == dim["_lk_code"], "inner")
     return joined.select(*[F.col("_lk_label").alias(c) if c == on else F.col(c) for c in records.columns])
 
@@ -80,13 +63,12 @@ def lookup_replace_asof(records: DataFrame, class_rows: DataFrame, on: str = "sw
 
     The label is that of the code's last class row at or before the record time
     (on equal times the class row comes first).  Records with no such row, or
-    whose row deletes the code, are dropped.  The interval table is small and
-    broadcast after a size check; each record matches at most one interval.
+    whose row deletes the code, are dropped.  Each record matches at most one interval.
     """
     intervals = class_label_history(class_rows, key, value).where(F.col("label").isNotNull())
-    dim = broadcast_if_small(intervals.select(
+    dim = intervals.select(
         F.col(key).alias("_lk_code"), "valid_from", "valid_to", F.col("label").alias("_lk_label"),
-    ))
+    )
     t = F.col(time_col)
     cond = (
         (records[on] == dim["_lk_code"])
@@ -99,7 +81,7 @@ def lookup_replace_asof(records: DataFrame, class_rows: DataFrame, on: str = "sw
 
 def enrich_misses(records: DataFrame, labels: DataFrame, on: str = "swiss10Class", key: str = "abrev") -> DataFrame:
     """Records per class text that the label join drops, with their first time."""
-    dim = broadcast_if_small(labels.select(F.col(key).alias("_lk_code")))
+    dim = labels.select(F.col(key).alias("_lk_code"))
     missed = records.join(dim, records[on] == dim["_lk_code"], "left_anti")
     return missed.groupBy(on).agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"))
 

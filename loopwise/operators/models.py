@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loopwise.functions.timekeys import MINUTE_MS, epoch_ms, floor_to
-from loopwise.operators.lookup import broadcast_if_small
 from loopwise.schemas import CLASS_CODES, PASSENGER_CAR
 
 FEATURES = ["length", "headway", "gap", "occupancy_ms", "length_per_ms"]
@@ -63,7 +62,7 @@ def _robust_stats(df: DataFrame, keys: list[str], measures: dict[str, Column]) -
         F.count(F.lit(1)).alias("group_n"),
         *[F.percentile_approx(expr, 0.5, 10_000).alias(f"{name}_median") for name, expr in measures.items()],
     )
-    dev = df.join(broadcast_if_small(medians, persist=True), keys)
+    dev = df.join(medians, keys)
     mads = dev.groupBy(*keys).agg(*[
         F.percentile_approx(F.abs(expr - F.col(f"{name}_median")), 0.5, 10_000).alias(f"{name}_mad")
         for name, expr in measures.items()
@@ -71,12 +70,16 @@ def _robust_stats(df: DataFrame, keys: list[str], measures: dict[str, Column]) -
     return medians.join(mads, keys)
 
 
+# Scale of each measure where most of a group is equal, so that it still shows its outliers.
+LEAST_SCALE = {"length": 10.0, "log_headway": 0.05, "log_gap": 0.05}
+
+
 def anomaly_scores(records: DataFrame, keys: tuple[str, ...] = ("collector", "swiss10Class")) -> DataFrame:
     """Robust z-scores of length, log headway and log gap within each (collector, class).
 
     Group medians and median absolute deviations come from mergeable quantile
     sketches; the per-group table (one row per station and class) is joined
-    back after a size check.  ``score`` is the largest absolute z; a record is
+    back.  ``score`` is the largest absolute z; a record is
     flagged when it exceeds 3.5.
     """
     keys = list(keys)
@@ -86,12 +89,11 @@ def anomaly_scores(records: DataFrame, keys: tuple[str, ...] = ("collector", "sw
         "log_gap": F.log1p(F.greatest(F.col("gap"), F.lit(0)).cast("double")),
     }
     stats = _robust_stats(records, keys, measures)
-    joined = records.join(broadcast_if_small(stats, persist=True), keys)
+    joined = records.join(stats, keys)
     zs = {}
     for name, expr in measures.items():
-        scale = F.col(f"{name}_mad") * F.lit(MAD_SCALE)
-        zs[f"{name}_z"] = F.when(scale > 0, (expr - F.col(f"{name}_median")) / scale).otherwise(
-            F.when(expr == F.col(f"{name}_median"), F.lit(0.0)).otherwise(F.lit(None)))
+        scale = F.when(F.col(f"{name}_mad") > 0, F.col(f"{name}_mad") * F.lit(MAD_SCALE)).otherwise(F.lit(LEAST_SCALE[name]))
+        zs[f"{name}_z"] = (expr - F.col(f"{name}_median")) / scale
     scored = joined.select("log_partition", "record_offset", *keys, "group_n",
                            *[z.alias(n) for n, z in zs.items()])
     score = F.greatest(*[F.abs(F.col(n)) for n in zs])

@@ -141,8 +141,9 @@ def platoons(records: DataFrame, max_spacing_ms: int = 2_000, min_size: int = 3,
     )
 
 
-# Upper bound on histogram rows handed to the band optimiser.
-MAX_HISTOGRAM_BINS = 20_000
+# Lengths up to this many cm keep their own bin; longer ones share bins this much wide.
+SINGLE_BINS = 500
+BIN_WIDTH = 0.002
 
 
 def _optimal_bands(values: np.ndarray, counts: np.ndarray, sums: np.ndarray, sq: np.ndarray, k: int) -> list[tuple]:
@@ -182,31 +183,20 @@ def _optimal_bands(values: np.ndarray, counts: np.ndarray, sums: np.ndarray, sq:
     return sorted(bands)
 
 
-def length_bands(spark: SparkSession, records: DataFrame, k: int = 4, value: str = "length",
-                 max_bins: int = MAX_HISTOGRAM_BINS) -> DataFrame:
+def length_bands(spark: SparkSession, records: DataFrame, k: int = 4, value: str = "length") -> DataFrame:
     """Split positive lengths into ``k`` contiguous bands with minimal within-band squared deviation.
 
-    Spark reduces the values to a histogram in one pass (one row per distinct
-    value, merged into equal-width bins when there are more than ``max_bins``
-    distinct values); the exact 1-D optimisation then runs on that bounded
-    summary.  Output:
-    band (1..k by increasing center), center (band mean), n.
+    Spark reduces the values to a histogram in one pass: single values up to
+    ``SINGLE_BINS``, then bins ``BIN_WIDTH`` wide relative to their value.  Any
+    32-bit range fits in about 8,000 bins, on which the exact 1-D optimisation
+    runs.  Output: band (1..k by increasing center), center (band mean), n.
     """
+    v = F.col("v")
+    relative = SINGLE_BINS + F.floor(F.ln(v / SINGLE_BINS) / float(np.log1p(BIN_WIDTH)))
     vals = records.where(F.col(value) > 0).select(F.col(value).cast("double").alias("v"))
-    exact = vals.groupBy(F.col("v").alias("b")).agg(
-        F.count(F.lit(1)).alias("w"), F.sum("v").alias("s"), F.sum(F.col("v") * F.col("v")).alias("q"),
-        F.min("v").alias("lo"),
-    ).persist()
-    if exact.count() > max_bins:
-        lo, hi = exact.agg(F.min("lo"), F.max("lo")).first()
-        width = (hi - lo) / max_bins
-        binned = F.least(F.floor((F.col("lo") - F.lit(lo)) / F.lit(width)), F.lit(max_bins - 1))
-        summary = exact.groupBy(binned.alias("b")).agg(
-            F.sum("w").alias("w"), F.sum("s").alias("s"), F.sum("q").alias("q"), F.min("lo").alias("lo"))
-    else:
-        summary = exact
-    hist = summary.orderBy("lo").toPandas()
-    exact.unpersist()
+    hist = vals.groupBy(F.when(v <= SINGLE_BINS, F.floor(v)).otherwise(relative).alias("b")).agg(
+        F.count(F.lit(1)).alias("w"), F.sum("v").alias("s"), F.sum(v * v).alias("q"), F.min("v").alias("lo"),
+    ).orderBy("lo").toPandas()
     if hist.empty:
         return spark.createDataFrame([], "band int, center double, n bigint")
     bands = _optimal_bands(hist["lo"].to_numpy(), hist["w"].to_numpy(float), hist["s"].to_numpy(float),

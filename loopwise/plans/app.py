@@ -38,8 +38,7 @@ class AppRun:
 
 def run_detections(spark: SparkSession, root: str, run: str) -> DataFrame:
     """Ingest the feed into the ``traffic`` topic and return it in record layout."""
-    table, _ = ingest_detections(spark, feed(spark, root), f"{run}/traffic")
-    return detections_as_records(table)
+    return detections_as_records(ingest_detections(spark, feed(spark, root), f"{run}/traffic"))
 
 
 def route_to_class_topics(spark: SparkSession, traffic: DataFrame, run: str) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loopwise.functions.feedjson import REJECT_REASONS
+from loopwise.functions.feedjson import HEARTBEAT_MARKER, REJECT_REASONS
 from loopwise.operators import ingest, quality
+from loopwise.schemas import DETECTION_COLUMNS
 from loopwise.session import new_run_dir
 from loopwise.sinks import store
 from loopwise.sources.tables import read_table
@@ -17,33 +18,32 @@ def feed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "feed_lines")
 
 
-def ingest_detections(spark: SparkSession, lines: DataFrame, target: str, batch_id: int = 0) -> tuple[DataFrame, dict]:
+def ingest_detections(spark: SparkSession, lines: DataFrame, target: str, batch_id: int = 0) -> DataFrame:
     """The feed ingest job: drop heartbeats, parse, validate, project, key and append.
 
-    Rejected lines are counted per reason while the accepted ones are written
-    (one pass, via an observation).  The batch is appended to the detection
-    table at ``target`` exactly once: a rerun of the same batch adds nothing.
-    Returns the detection table and the reject counts.
+    Heartbeats and null lines go before the parser sees them.  Rejected lines
+    are counted per reason as they are read, copies included, and the counts
+    stored at ``<target>_rejects`` (reason, n).  The batch is appended to the
+    detection table exactly once: a rerun of the same batch adds nothing.
     """
-    checked, _ = ingest.with_feed_checks(spark, lines)
-    obs = Observation("feed_rejects")
-    counted = checked.observe(
-        obs, *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in REJECT_REASONS]
-    )
-    accepted = counted.where(F.col("reason").isNull()).select(
-        "log_partition", "seq", "collector", "ts", "headway", "gap", "length", "swiss10Class"
-    )
-    detections = ingest.distinct_positions(accepted)
-    written = store.append_once(detections, target, batch_id)
-    rejects = obs.get if written else {}
-    table = store.read_committed(spark, target).drop("batch_id")
-    return table, rejects
-
-
-def feed_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Typed detection records from the raw feed, appended to the detection table."""
-    table, _ = ingest_detections(spark, feed(spark, root), new_run_dir(spark, "feed_ingest") + "/detections")
-    return table
+    if not store.is_committed(spark, target, batch_id):
+        early, late = Observation("feed_dropped"), Observation("feed_rejects")
+        heartbeat = F.col("line").contains(HEARTBEAT_MARKER)
+        seen = lines.observe(early, F.count_if(F.col("line").isNull()).alias("null"), F.count_if(heartbeat).alias("heartbeat"))
+        checked, _ = ingest.with_feed_checks(spark, ingest.drop_heartbeats(seen))
+        reasons = [r for r in REJECT_REASONS if r not in ("null", "heartbeat")]
+        counted = checked.observe(late, *[F.count_if(F.col("reason") == r).alias(r) for r in reasons])
+        accepted = counted.where(F.col("reason").isNull()).select(*DETECTION_COLUMNS)
+        store.write_batch(ingest.distinct_positions(accepted), target, batch_id)
+        counts = spark.createDataFrame(list({**early.get, **late.get}.items()), "reason string, n bigint")
+        store.write_batch(counts, f"{target}_rejects", batch_id)
+    return store.read_committed(spark, target).drop("batch_id")
+
+
+def feed_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Typed detection records from the raw feed, appended to the detection table ``target``
+    (a new one by default); a second run on the same target adds nothing."""
+    return ingest_detections(spark, feed(spark, root), target or new_run_dir(spark, "feed_ingest") + "/detections")
 
 
 def feed_scan(spark: SparkSession, root: str, collectors: list[str] | None = None) -> DataFrame:

@@ -49,16 +49,20 @@ def class_label_enrich_asof(spark: SparkSession, root: str) -> DataFrame:
     return lookup.lookup_replace_asof(log(spark, root), class_rows(spark, root))
 
 
-def class_dimension_load(spark: SparkSession, root: str, after: int | None = None) -> DataFrame:
-    """Class rows above the last copied id, published to ``traffic.swiss_10``.
+def class_dimension_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Class rows above the last copied id, published to ``traffic.swiss_10`` in ``target``.
 
-    The returned ``next_after`` is also saved as the mark for the next run.
+    The greatest copied id is saved there as ``next_after``.  A later run on
+    the same target goes on after it and returns only newer rows; without a
+    target each run starts anew.
     """
-    run = new_run_dir(spark, "class_dimension_load")
-    copied = lookup.incrementing_scan(class_rows(spark, root), after)
-    store.append_once(copied, f"{run}/traffic.swiss_10", 0)
-    out = store.read_committed(spark, f"{run}/traffic.swiss_10").drop("batch_id")
-    store.write_batch(out.agg(F.max("next_after").alias("next_after")), f"{run}/mark", 0)
+    target = target or new_run_dir(spark, "class_dimension_load")
+    done = store.committed_ids(spark, f"{target}/mark")
+    run = max(done, default=-1) + 1
+    after = store.read_committed(spark, f"{target}/mark").agg(F.max("next_after")).first()[0] if done else None
+    store.append_once(lookup.incrementing_scan(class_rows(spark, root), after), f"{target}/traffic.swiss_10", run)
+    out = store.read_committed(spark, f"{target}/traffic.swiss_10").where(F.col("batch_id") == run)
+    store.write_batch(out.agg(F.max("next_after").alias("next_after")), f"{target}/mark", run)
     return out.select("id", "abrev", "full_text", "next_after")
 
 
@@ -98,15 +102,15 @@ def _differs_from_nfc(text: pd.Series) -> pd.Series:
 def label_text_audit(spark: SparkSession, root: str) -> DataFrame:
     """Class rows whose code or label would silently break exact lookups."""
     rows = class_rows(spark, root)
-    ws = " \t\r\n\f\u000b"
+    padded = r"(?U)^\s|\s$"
     code, label = F.col("abrev"), F.col("full_text")
     flags = rows.select(
         "id", "ts",
         code.isNull().alias("null_code"),
-        F.coalesce(code != F.trim(code, F.lit(ws)), F.lit(False)).alias("padded_code"),
+        F.coalesce(code.rlike(padded), F.lit(False)).alias("padded_code"),
         F.coalesce(code != F.upper(code), F.lit(False)).alias("lower_code"),
         label.isNull().alias("null_label"),
-        F.coalesce(label != F.trim(label, F.lit(ws)), F.lit(False)).alias("padded_label"),
+        F.coalesce(label.rlike(padded), F.lit(False)).alias("padded_label"),
         F.coalesce(_differs_from_nfc(label), F.lit(False)).alias("non_nfc_label"),
     )
     any_flag = F.col("null_code") | F.col("padded_code") | F.col("lower_code") | F.col("null_label") \

@@ -30,17 +30,21 @@ def passenger_cars(spark: SparkSession, root: str) -> DataFrame:
 # Routing and topics ---------------------------------------------------------
 
 def write_class_topics(routed: DataFrame, target: str, batch_id: int = 0) -> None:
-    """Write routed records with one folder per topic, in offset order within each
-    log partition; append-only and committed once per batch."""
-    ordered = routed.sortWithinPartitions("log_partition", "record_offset")
-    store.append_once(ordered, target, batch_id, partition_by=["topic"])
+    """Append routed records with one folder per topic, committed once per batch.
+
+    Files in name order hold each log partition's records in offset order.
+    """
+    store.append_once(routing.in_topic_order(routed), target, batch_id, partition_by=[routing.TOPIC_FOLDER])
 
 
-def class_dispatch(spark: SparkSession, root: str) -> DataFrame:
-    """Every log record routed, unchanged, to the topic of its class; written per topic."""
-    target = new_run_dir(spark, "class_dispatch") + "/topics"
+def class_dispatch(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Every log record routed, unchanged, to the topic of its class; written per topic.
+
+    A second run on the same ``target`` adds nothing.
+    """
+    target = target or new_run_dir(spark, "class_dispatch") + "/topics"
     write_class_topics(routing.class_dispatch(log(spark, root)), target)
-    return store.read_committed(spark, target).drop("batch_id").select(*RECORD_COLUMNS, "topic")
+    return store.read_committed(spark, target).select(*RECORD_COLUMNS, "topic")
 
 
 def route_by_class(spark: SparkSession, root: str) -> DataFrame:
@@ -83,8 +87,10 @@ def implausible_detections(spark: SparkSession, root: str) -> DataFrame:
 # Counting -------------------------------------------------------------------
 
 def minute_count_final(spark: SparkSession, root: str) -> DataFrame:
-    """Final passenger-car counts per collector and minute, with their messages."""
-    return windows.minute_count_final(records(spark, root))
+    """Final passenger-car counts per collector and minute, published to the minute-count topic."""
+    topic = new_run_dir(spark, "minute_count_final") + "/traffic-SWISS10_PW-minute-count"
+    store.append_once(windows.minute_count_final(records(spark, root)), topic, 0)
+    return store.read_committed(spark, topic).drop("batch_id")
 
 
 def tumbling_count(spark: SparkSession, root: str, size_ms: int = 60_000) -> DataFrame:

@@ -20,7 +20,7 @@ def collector_partition(collector: F.Column) -> F.Column:
 
 def read_text_captures(spark: SparkSession, root: str, collectors: list[str] | None = None) -> DataFrame:
     """Feed lines (seq, log_partition, collector, ts, line) from text captures."""
-    lines = spark.read.option("basePath", root).text(root)
+    lines = spark.read.schema("value string, collector string").option("basePath", root).text(root)
     if collectors is not None:
         lines = lines.where(F.col("collector").isin(list(collectors)))
     seq = F.get_json_object("value", "$.seqnum").try_cast("bigint")

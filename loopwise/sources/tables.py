@@ -16,16 +16,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
+# Session setting: number of tasks over which scans are dealt out before heavy parsing.
+SCAN_TASKS = "loopwise.scan.tasks"
+
+
 def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work (parsing, decoding).
+    """Deal rows out to ``loopwise.scan.tasks`` tasks before heavy per-row work, if that is set.
 
-    A scan yields one task per file split, and a file with a single large row
-    group is one task.  When the scan has fewer tasks than the session's
-    parallelism, the rows are redistributed round-robin first; with many input
-    splits (the normal case on a cluster) nothing changes.  Streaming inputs
-    are left alone.
+    It is for inputs of one large row group, which Spark scans in one task.  By
+    default nothing changes, as large inputs have many splits.
     """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    tasks = df.sparkSession.conf.get(SCAN_TASKS, None)
+    return df.repartition(int(tasks)) if tasks and not df.isStreaming else df

@@ -1,7 +1,14 @@
-"""Restartable streaming jobs over landing folders of log segments."""
+"""Restartable streaming jobs over log segments.
+
+Each takes a landing folder of Parquet segments or any streaming DataFrame with
+the same columns.  It processes what is there and stops, or with ``every`` (such
+as "10 seconds") keeps running.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,40 +30,46 @@ from loopwise.sinks import store
 from loopwise.streaming.state import BatchState
 
 
-def _file_stream(spark: SparkSession, source: str, schema, max_files: int | None) -> DataFrame:
+def _stream(spark: SparkSession, source: str | DataFrame, schema, max_files: int | None) -> DataFrame:
+    """A streaming DataFrame as it is, or the Parquet segments arriving in a folder."""
+    if isinstance(source, DataFrame):
+        return source
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(source)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> StreamingQuery:
-    """Process everything available now, in micro-batches, then stop."""
+def _run(stream: DataFrame, handler, checkpoint: str, name: str, every: str | None) -> StreamingQuery:
+    """Process what is available now and stop, or go on with a batch ``every`` interval until stopped."""
     query = (
         stream.writeStream.queryName(name)
         .foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
-    query.awaitTermination()
+    if not every:
+        query.awaitTermination()
     return query
 
 
-def _unseen(batch: DataFrame, target: str, position: list[str], batch_id: int | None = None) -> DataFrame:
+def _unseen(batch: DataFrame, target: str, position: list[str], batch_id: int | None = None,
+            span: DataFrame | None = None) -> DataFrame:
     """Rows of the batch whose position is not yet in the target table.
 
     Only batches committed before ``batch_id`` count, so a replayed batch is
     compared with what preceded it, not with its own earlier attempt.  Only
     the offset range the batch covers in each log partition is read from the
-    target (literal bounds, so the Parquet scan skips other row groups).
+    target (literal bounds, so the Parquet scan skips other row groups).  They
+    come from ``span``, where rows with the same positions are cheaper to read.
     """
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(position)
     if not store.path_exists(spark, target):
         return fresh
     part, offset = position
-    bounds = fresh.groupBy(part).agg(F.min(offset).alias("lo"), F.max(offset).alias("hi")).collect()
+    bounds = (span or fresh).groupBy(part).agg(F.min(offset).alias("lo"), F.max(offset).alias("hi")).collect()
     if not bounds:
         return fresh
     cond = None
@@ -69,14 +82,14 @@ def _unseen(batch: DataFrame, target: str, position: list[str], batch_id: int |
 
 # Feed ingest --------------------------------------------------------------------
 
-def feed_ingest_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                       max_files_per_trigger: int | None = 1) -> StreamingQuery:
+def feed_ingest_stream(spark: SparkSession, source: str | DataFrame, target: str, checkpoint: str,
+                       max_files_per_trigger: int | None = 1, every: str | None = None) -> StreamingQuery:
     """Ingest feed segments arriving in ``source`` into the detection table ``target``.
 
     Heartbeats and invalid lines are dropped as in the batch ingest; each log
     position is written once, across batches, replays and restarts.
     """
-    lines = _file_stream(spark, source, FEED_LINES, max_files_per_trigger)
+    lines = _stream(spark, source, FEED_LINES, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.is_committed(spark, target, batch_id):
@@ -84,9 +97,9 @@ def feed_ingest_stream(spark: SparkSession, source: str, target: str, checkpoint
         # Parsed per micro-batch, where a batch of few large files is spread
         # over all cores before the CPU-heavy parse.
         accepted = with_feed_parse(spark, batch).where(F.col("reason").isNull()).select(*DETECTION_COLUMNS)
-        store.write_batch(_unseen(accepted, target, FEED_POSITION, batch_id), target, batch_id)
+        store.write_batch(_unseen(accepted, target, FEED_POSITION, batch_id, span=batch), target, batch_id)
 
-    return _run(lines, handle, checkpoint, "feed_ingest")
+    return _run(lines, handle, checkpoint, "feed_ingest", every)
 
 
 # Minute counts ---------------------------------------------------------------
@@ -97,9 +110,10 @@ STATE_SCHEMA = ("kind string, log_partition int, stream_time_ms bigint, max_offs
                 "collector string, window_start_ms bigint, n bigint")
 
 
-def minute_count_stream(spark: SparkSession, source: str, folder: str, checkpoint: str,
+def minute_count_stream(spark: SparkSession, source: str | DataFrame, folder: str, checkpoint: str,
                         max_files_per_trigger: int | None = 1, grace_ms: int = windows.GRACE_MS,
-                        size_ms: int = windows.MINUTE_MS) -> StreamingQuery:
+                        size_ms: int = windows.MINUTE_MS, log_partitions: Sequence[int] = (),
+                        every: str | None = None) -> StreamingQuery:
     """Publish final passenger-car minute counts from detection segments arriving in ``source``.
 
     Segments must arrive in offset order within each log partition.  Per batch:
@@ -109,11 +123,13 @@ def minute_count_stream(spark: SparkSession, source: str, folder: str, checkpoin
     records are dropped; counts merge into the open windows.  A window is
     published once every log partition's clock has passed its end plus grace
     (no partition can still count a record into it), to ``folder/messages``,
-    and leaves the state.
+    and leaves the state.  ``log_partitions`` lists the partitions of the log:
+    while one of them has sent nothing, its windows stay open.  Without the
+    list only partitions already seen count.
     """
     state = BatchState(spark, f"{folder}/state", STATE_SCHEMA)
     out = f"{folder}/messages"
-    stream = _file_stream(spark, source, TRAFFIC_RECORDS, max_files_per_trigger)
+    stream = _stream(spark, source, TRAFFIC_RECORDS, max_files_per_trigger)
     pw = stream.where(F.col("swiss10Class") == PASSENGER_CAR)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -137,7 +153,7 @@ def minute_count_stream(spark: SparkSession, source: str, folder: str, checkpoin
                                           F.max("max_offset").alias("max_offset"))
         ).collect()
         known = [r["stream_time_ms"] for r in new_clocks if r["stream_time_ms"] is not None]
-        if known:
+        if known and set(log_partitions) <= {r["log_partition"] for r in new_clocks if r["stream_time_ms"] is not None}:
             closes = F.col("window_start_ms") + F.lit(size_ms + grace_ms) <= F.lit(min(known))
             closed, still_open = merged.where(closes), merged.where(~closes)
         else:
@@ -153,7 +169,7 @@ def minute_count_stream(spark: SparkSession, source: str, folder: str, checkpoin
         timed.unpersist()
         saved.unpersist()
 
-    return _run(pw, handle, checkpoint, "minute_count")
+    return _run(pw, handle, checkpoint, "minute_count", every)
 
 
 def _messages(counts: DataFrame, size_ms: int) -> DataFrame:
@@ -196,9 +212,9 @@ def published_minute_counts(spark: SparkSession, folder: str) -> DataFrame:
 SUMS_SCHEMA = "collector string, sum_headway double, sum_gap double, sum_length double, n bigint"
 
 
-def running_average_stream(spark: SparkSession, source: str, folder: str, checkpoint: str,
+def running_average_stream(spark: SparkSession, source: str | DataFrame, folder: str, checkpoint: str,
                            max_files_per_trigger: int | None = 1,
-                           view: str = "traffic_pw") -> StreamingQuery:
+                           view: str = "traffic_pw", every: str | None = None) -> StreamingQuery:
     """Maintain per-collector passenger-car means over detection segments arriving in ``source``.
 
     The arriving records are declared as the streaming view ``traffic_pw_stream``
@@ -209,7 +225,7 @@ def running_average_stream(spark: SparkSession, source: str, folder: str, checkp
     are published as that batch's change rows in ``folder/changelog``.
     Positions already seen are skipped, so replays and copies count once.
     """
-    stream = _file_stream(spark, source, TRAFFIC_RECORDS, max_files_per_trigger)
+    stream = _stream(spark, source, TRAFFIC_RECORDS, max_files_per_trigger)
     stream.createOrReplaceTempView(f"{view}_stream")
     pw = spark.sql(
         f"SELECT log_partition, record_offset, collector, ts, headway, gap, length, swiss10Class "
@@ -219,7 +235,7 @@ def running_average_stream(spark: SparkSession, source: str, folder: str, checkp
     def handle(batch: DataFrame, batch_id: int) -> None:
         averages_batch(batch, batch_id, folder, view)
 
-    return _run(pw, handle, checkpoint, "running_averages")
+    return _run(pw, handle, checkpoint, "running_averages", every)
 
 
 def averages_batch(batch: DataFrame, batch_id: int, folder: str, view: str = "traffic_pw") -> None:
@@ -265,47 +281,47 @@ def averages_table(spark: SparkSession, folder: str) -> DataFrame:
 
 # Label enrichment -------------------------------------------------------------
 
-def class_label_enrich_stream(spark: SparkSession, source: str, class_rows_path: str, target: str,
-                              checkpoint: str, max_files_per_trigger: int | None = 1) -> StreamingQuery:
+def class_label_enrich_stream(spark: SparkSession, source: str | DataFrame, class_rows_path: str, target: str,
+                              checkpoint: str, max_files_per_trigger: int | None = 1, every: str | None = None) -> StreamingQuery:
     """Label detections arriving in ``source`` with the class table as it is when
     each micro-batch runs.
 
     The class rows are read again for every batch (a stream-static join would
-    keep the files it listed at start), folded to the current label per code
-    and broadcast after a size check; output is committed once per batch.
+    keep the files it listed at start), folded to the current label per code;
+    output is committed once per batch, and each position is written once.
     """
     from loopwise.operators.lookup import latest_by_key, lookup_replace
     from loopwise.schemas import CLASS_ROWS
 
-    stream = _file_stream(spark, source, TRAFFIC_RECORDS, max_files_per_trigger)
+    stream = _stream(spark, source, TRAFFIC_RECORDS, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.is_committed(spark, target, batch_id):
             return
         labels = latest_by_key(spark.read.schema(CLASS_ROWS).parquet(class_rows_path))
-        store.write_batch(lookup_replace(log_records(batch).select(*RECORD_COLUMNS), labels), target, batch_id)
+        fresh = _unseen(batch.select(*RECORD_COLUMNS), target, RECORD_POSITION, batch_id)
+        store.write_batch(lookup_replace(fresh, labels), target, batch_id)
 
-    return _run(stream, handle, checkpoint, "class_label_enrich")
+    return _run(stream, handle, checkpoint, "class_label_enrich", every)
 
 
 # Class routing ------------------------------------------------------------------
 
-def class_dispatch_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                          max_files_per_trigger: int | None = 1) -> StreamingQuery:
+def class_dispatch_stream(spark: SparkSession, source: str | DataFrame, target: str, checkpoint: str,
+                          max_files_per_trigger: int | None = 1, every: str | None = None) -> StreamingQuery:
     """Route detection segments arriving in ``source`` to one folder per class topic.
 
     Each micro-batch is written partitioned by ``topic`` in offset order and
     committed once; positions already routed are skipped.
     """
-    from loopwise.operators.routing import route_by_class
+    from loopwise.operators.routing import TOPIC_FOLDER, in_topic_order, route_by_class
 
-    stream = _file_stream(spark, source, TRAFFIC_RECORDS, max_files_per_trigger)
+    stream = _stream(spark, source, TRAFFIC_RECORDS, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.is_committed(spark, target, batch_id):
             return
         fresh = _unseen(batch.select(*RECORD_COLUMNS), target, RECORD_POSITION, batch_id)
-        routed = route_by_class(fresh).sortWithinPartitions("log_partition", "record_offset")
-        store.write_batch(routed, target, batch_id, partition_by=["topic"])
+        store.write_batch(in_topic_order(route_by_class(fresh)), target, batch_id, partition_by=[TOPIC_FOLDER])
 
-    return _run(stream, handle, checkpoint, "class_dispatch")
+    return _run(stream, handle, checkpoint, "class_dispatch", every)

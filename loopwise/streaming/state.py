@@ -27,4 +27,4 @@ class BatchState:
         return self.spark.createDataFrame([], self.schema)
 
     def save(self, df: DataFrame, batch_id: int) -> None:
-        store.write_batch(df.coalesce(1), self.folder, batch_id)
+        store.write_batch(df, self.folder, batch_id)

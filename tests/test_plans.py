@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from loopwise.operators import windows
 from loopwise.plans import feed, lookup, records
 
 
@@ -31,7 +32,7 @@ def test_flagship_shuffles_passenger_cars_once(spark, small_root):
     import re
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = _plan(records.minute_count_final(spark, small_root))
+        plan = _plan(windows.minute_count_final(records.records(spark, small_root)))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
