@@ -42,8 +42,11 @@ MAX_ENUMERATED = 24
 # Shingles whose frequency is remembered to order them; the others count as rare.
 FREQUENT_SHINGLES = 1 << 18
 _COUNT_CHUNK = 1 << 20
-# Members compared with a whole list in the first round, and the growth per round.
-LEADERS = 16
+# Lists up to this length are compared in full at once.
+SHORT_LIST = 8
+# Members compared with a longer list in the first round, about, and the growth per round.
+LEADERS = 2
+GROWTH = 16
 _BITS_PER_SHINGLE = 2
 _SIEVE = 1 << 20
 
@@ -135,8 +138,8 @@ def _frequent(sets: DataFrame) -> np.ndarray:
         if held:
             yield counted()
 
-    top = (sets.where("n > 0").select("shingles").mapInArrow(run, "shingle long, n long")
-           .groupBy("shingle").agg(F.sum("n").alias("n"))
+    counts = saved(sets.where("n > 0").select("shingles").mapInArrow(run, "shingle long, n long"), "jaccard-frequent")
+    top = (counts.groupBy("shingle").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).toPandas())
     return top["shingle"].to_numpy(np.int64)[::-1].copy().view(np.uint64)
 
@@ -255,21 +258,12 @@ def _set_components(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
     members = lists.groupBy("shingle").agg(F.count("*").alias("members")).where("members > 1")
     # Set ids are hashes, so they also place the members of a list in random order.
     lists = saved(lists.join(members, "shingle").join(nodes.select("set_id", "n"), "set_id").withColumn(
-        "place", (F.col("set_id") / F.lit(2.0**64) + 0.5) * F.col("members")), "jaccard-lists")
+        "place", F.when(F.col("members") > SHORT_LIST, (F.col("set_id") / F.lit(2.0**64) + 0.5) * F.col("members"))
+        .otherwise(0.0)), "jaccard-lists")
     longest = lists.agg(F.max("members")).first()[0] or 0
     links = saved(_links_of_small(sets, boundary, percent), "jaccard-links")
-    done, leaders = 0, LEADERS
-    while True:
-        found = components(links)
-        if done >= longest:
-            return found
-        # Lists with no more members than have led are finished.
-        named = lists.where(F.col("members") > done).join(
-            found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-            "component", F.coalesce("component", "set_id"))
-        if done:
-            mixed = named.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("mixed"))
-            named = saved(named.join(mixed.where("mixed"), "shingle", "left_semi"), "jaccard-lists")
+    named, done, leaders = lists.withColumn("component", F.col("set_id")), 0, LEADERS
+    while done < longest:
         first = named.where((F.col("place") >= done) & (F.col("place") < leaders)).select(
             "shingle", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"))
         pairs = (first.join(named, "shingle")
@@ -279,7 +273,18 @@ def _set_components(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
                  .select("a", F.col("set_id").alias("b")).distinct())
         new = _linked(_may_link(pairs, nodes, percent), sets, percent)
         links = saved(links.union(new), "jaccard-links")
-        done, leaders = leaders, leaders * LEADERS
+        done, leaders = leaders, leaders * GROWTH
+        if longest <= max(done, SHORT_LIST):
+            break
+        found = components(links)
+        # Only long lists go on, and of these only the ones that still hold several components.
+        named = lists.where((F.col("members") > SHORT_LIST) & (F.col("members") > done)).join(
+            found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+            "component", F.coalesce("component", "set_id"))
+        mixed = named.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("mixed"))
+        named = saved(named.join(mixed.where("mixed"), "shingle", "left_semi"), "jaccard-lists")
+        longest = named.agg(F.max("members")).first()[0] or 0
+    return components(links)
 
 
 def near_duplicates(docs: DataFrame, percent: int = THRESHOLD, width: int = WIDTH) -> DataFrame:

@@ -63,9 +63,9 @@ def made_up_documents(seed: int, copies: int = 60) -> list[tuple[int, str | None
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("seed,leaders", [(1, 16), (2, 2), (3, 3)])
-def test_groups_equal_brute_force(spark, monkeypatch, seed, leaders):
-    monkeypatch.setattr(jaccard, "LEADERS", leaders)
+@pytest.mark.parametrize("seed,growth", [(1, 16), (2, 4), (3, 16)])
+def test_groups_equal_brute_force(spark, monkeypatch, seed, growth):
+    monkeypatch.setattr(jaccard, "GROWTH", growth)
     rows = made_up_documents(seed)
     docs = spark.createDataFrame([(i, t, 0, "x") for i, t in rows], SCHEMA)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()}
