@@ -9,7 +9,9 @@ Documents link when the Jaccard similarity of their shingle sets is at least
   subset links to its smallest holder.
 * **Large sets** are found by scanning inverted lists.  Linked sets share one of
   their first shingles in a global order, so only those are listed.  Frequent
-  shingles come last in the order, which keeps the lists short.
+  shingles come last in the order, which keeps the lists short.  A pair is taken
+  up at the first shingle it shares, and only if enough shingles follow there
+  for a link; texts that share just a common passage fall out at this point.
 
 The size between the two is the one with the least total cost over the sizes
 that occur.  Documents with equal sets are one node throughout.  A long list is
@@ -175,7 +177,8 @@ def _links_of_small(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
 
 
 def _lists(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """(shingle, set_id, n) of the inverted lists that hold more than one set."""
+    """(shingle, set_id, rest) of the inverted lists that hold more than one set;
+    ``rest`` counts the set's shingles from this one on, in the global order."""
     frequent = _frequent(sets)
     order = np.argsort(frequent, kind="stable")
     shared = sets.sparkSession.sparkContext.broadcast((frequent[order], order))
@@ -183,7 +186,7 @@ def _lists(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
     def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, place = shared.value
         for batch in batches:
-            keys, ids, sizes = [], [], []
+            keys, ids, sizes, rest = [], [], [], []
             for set_id, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
                 shingles = np.frombuffer(raw.as_buffer(), np.uint64)
                 n = len(shingles)
@@ -194,10 +197,11 @@ def _lists(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
                 keys.append(shingles[:n - least_overlap(n, percent) + 1])
                 ids.append(set_id)
                 sizes.append(len(keys[-1]))
+                rest.append(n - np.arange(sizes[-1]))
             if keys:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(ids, np.int64), sizes))],
-                    names=["shingle", "set_id"])
+                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(ids, np.int64), sizes)),
+                     pa.array(np.concatenate(rest))], names=["shingle", "set_id", "rest"])
 
     def shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows arrive sorted.  A batch's first and last rows stay, as their lists may go on outside it.
@@ -206,12 +210,13 @@ def _lists(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
             rows = rows[np.concatenate(([True], (rows[1:] != rows[:-1]).any(1)))[:len(rows)]]
             same = rows[1:, 0] == rows[:-1, 0]
             kept = rows[np.concatenate(([True], same))[:len(rows)] | np.concatenate((same, [True]))[:len(rows)]]
-            yield pa.RecordBatch.from_arrays([pa.array(kept[:, i].copy()) for i in (0, 1)], names=["shingle", "set_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(kept[:, i].copy()) for i in range(3)],
+                                             names=["shingle", "set_id", "rest"])
 
     large = sets.where(F.col("n") >= max(1, least_overlap(boundary + 1, percent)))
-    listed = large.select("set_id", "shingles").mapInArrow(first_shingles, "shingle long, set_id long")
+    listed = large.select("set_id", "shingles").mapInArrow(first_shingles, "shingle long, set_id long, rest long")
     kept = (listed.repartitionByRange("shingle", "set_id").sortWithinPartitions("shingle", "set_id")
-            .mapInArrow(shared_only, "shingle long, set_id long"))
+            .mapInArrow(shared_only, "shingle long, set_id long, rest long"))
     return saved(kept, "jaccard-lists")
 
 
@@ -265,10 +270,12 @@ def _set_components(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
     named, done, leaders = lists.withColumn("component", F.col("set_id")), 0, LEADERS
     while done < longest:
         first = named.where((F.col("place") >= done) & (F.col("place") < leaders)).select(
-            "shingle", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"))
+            "shingle", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("rest").alias("rest_a"),
+            F.col("component").alias("component_a"))
         pairs = (first.join(named, "shingle")
                  .where((F.col("a") < F.col("set_id")) & (F.col("component_a") != F.col("component")))
-                 .where(100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a"))
+                 # No more than the shorter rest is shared, if this is the first shingle that both have.
+                 .where((100 + percent) * F.least("rest", "rest_a") >= percent * (F.col("n") + F.col("n_a")))
                  .where(F.greatest("n", "n_a") > boundary)
                  .select("a", F.col("set_id").alias("b")).distinct())
         new = _linked(_may_link(pairs, nodes, percent), sets, percent)
