@@ -15,6 +15,8 @@ are checked alongside.  All of it is built-in expressions inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,14 +91,15 @@ def _any(terms: list[Column]) -> Column:
     return out
 
 
-def with_feed_parse(spark: SparkSession, lines: DataFrame, line_col: str = "line") -> DataFrame:
+def with_feed_parse(spark: SparkSession, lines: DataFrame, line_col: str = "line",
+                    ignored_fields: Sequence[str] = ()) -> DataFrame:
     """Add the parse of each feed line as columns.
 
     Added columns: ``reason`` (first failing check in ``REJECT_REASONS`` order,
     null when the line is an accepted detection), ``well_formed`` (a strict JSON
     object with known keys and convertible values, before the heartbeat and
     required-field rules), one typed column per flat detection field, and
-    ``uid_id``.
+    ``uid_id``.  Top-level keys named in ``ignored_fields`` are allowed with any value.
 
     Two projections: the first reads each line once (field texts, top-level
     keys, shape); the second converts and decides from those columns.
@@ -147,7 +150,7 @@ def with_feed_parse(spark: SparkSession, lines: DataFrame, line_col: str = "line
     syntax_error = F.when(flagged, as_text["_corrupt"].isNotNull()).otherwise(F.lit(False))
     bad_terms.append(flagged)
 
-    known = F.array(*[F.lit(f) for f in DETECTION_FIELDS])
+    known = F.array(*[F.lit(f) for f in [*DETECTION_FIELDS, *ignored_fields]])
     not_json = F.col("_fp_keys").isNull() | ~F.col("_fp_single") | syntax_error
     checks = {
         "null": line.isNull(),

@@ -7,6 +7,7 @@ parsed where they are read, and the long line text never crosses a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -112,6 +113,13 @@ def reject_audit(spark: SparkSession, lines: DataFrame) -> DataFrame:
     return distinct_positions(out)
 
 
+def recovered_rejects(spark: SparkSession, quarantine: DataFrame, new_fields: Sequence[str]) -> DataFrame:
+    """Detections from quarantined lines that were rejected only for having ``new_fields``."""
+    unknown = quarantine.where(F.col("reason") == "unknown_field").drop("reason")
+    checked = with_feed_parse(spark, unknown, ignored_fields=new_fields)
+    return distinct_positions(checked.where(F.col("reason").isNull()).select(*DETECTION_COLUMNS))
+
+
 def line_flags(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """Per feed row: position, collector, ts, whether it is a heartbeat and whether
     it is an accepted detection (small columns, ready for counting)."""

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loopwise.functions.timekeys import epoch_ms, utc_hour_start
+from loopwise.functions.timekeys import MINUTE_MS, epoch_ms, floor_to, utc_hour_start
 from loopwise.operators.ingest import (
     accepted_lines,
     distinct_positions,
     line_flags,
     reject_audit,
+    with_feed_checks,
 )
 from loopwise.operators.ordered import order_bucket, previous_value
-from loopwise.schemas import FEED_POSITION
+from loopwise.schemas import FEED_POSITION, PASSENGER_CAR
 
 # Milliseconds of feed time per bucket when consecutive times are compared in pieces.
 FEED_TIME_BUCKET_MS = 60_000
@@ -139,3 +140,23 @@ def implausible_detections(records: DataFrame) -> DataFrame:
         "log_partition", "record_offset", "collector", "headway", "gap", "length", reason.alias("reason")
     ).where(F.col("reason").isNotNull())
     return flagged.dropDuplicates(["log_partition", "record_offset"])
+
+
+def minute_series(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Passenger cars per collector for every minute from its first to its last line.
+
+    ``n`` is 0 where lines arrived without a passenger car, and null where none
+    arrived, as the station was then not connected.  Lines are counted before
+    the gaps are filled, so a busy station costs one row per minute.
+    """
+    checked, _ = with_feed_checks(spark, lines.where(F.col("ts").isNotNull()))
+    is_car = F.col("reason").isNull() & (F.col("swiss10Class") == PASSENGER_CAR)
+    seen = distinct_positions(checked.select(
+        "log_partition", "seq", "collector", floor_to(epoch_ms("ts"), MINUTE_MS).alias("minute"), is_car.alias("is_car")))
+    counts = seen.groupBy("collector", "minute").agg(F.count_if("is_car").alias("n"))
+    following = F.lead("minute").over(Window.partitionBy("collector").orderBy("minute"))
+    last_missing = F.coalesce(following - MINUTE_MS, "minute")
+    filled = counts.withColumn("last_missing", last_missing).select(
+        "collector", "minute", "n",
+        F.explode(F.sequence("minute", "last_missing", F.lit(MINUTE_MS).cast("bigint"))).alias("minute_start_ms"))
+    return filled.select("collector", "minute_start_ms", F.when(F.col("minute") == F.col("minute_start_ms"), F.col("n")).alias("n"))

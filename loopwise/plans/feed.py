@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loopwise.functions.feedjson import HEARTBEAT_MARKER, REJECT_REASONS
 from loopwise.operators import ingest, quality
-from loopwise.schemas import DETECTION_COLUMNS
+from loopwise.schemas import DETECTION_COLUMNS, FEED_POSITION
 from loopwise.session import new_run_dir
 from loopwise.sinks import store
 from loopwise.sources.tables import read_table
@@ -83,6 +85,24 @@ def feed_reject_audit(spark: SparkSession, root: str) -> DataFrame:
     return store.read_committed(spark, target).drop("batch_id")
 
 
+def reject_replay(spark: SparkSession, root: str, new_fields: Sequence[str] = ("speed",),
+                  target: str | None = None) -> DataFrame:
+    """Quarantined lines ingested again once the feed may carry ``new_fields``.
+
+    Under ``target`` (a new folder by default) the recovered rows are appended to
+    ``detections`` after the ingested ones, and ``quarantine`` keeps the other
+    lines.  A second run on the same target adds nothing.
+    """
+    target = target or new_run_dir(spark, "reject_replay")
+    detections = f"{target}/detections"
+    ingest_detections(spark, feed(spark, root), detections)
+    rejected = feed_reject_audit(spark, root)
+    store.append_once(ingest.recovered_rejects(spark, rejected, new_fields), detections, 1)
+    recovered = store.read_committed(spark, detections).where("batch_id = 1").drop("batch_id")
+    store.append_once(rejected.join(recovered, FEED_POSITION, "left_anti"), f"{target}/quarantine", 0)
+    return recovered
+
+
 def feed_reject_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rejected feed lines per collector and reason."""
     return quality.reject_counts(spark, feed(spark, root))
@@ -93,6 +113,11 @@ def heartbeat_liveness(spark: SparkSession, root: str) -> DataFrame:
     return quality.heartbeat_liveness(spark, feed(spark, root))
 
 
+def station_minute_series(spark: SparkSession, root: str) -> DataFrame:
+    """Gapless minute counts of passenger cars per collector; null where no line arrived at all."""
+    return quality.minute_series(spark, feed(spark, root))
+
+
 def feed_outages(spark: SparkSession, root: str, threshold_s: float = 300.0) -> DataFrame:
     """Periods longer than the threshold without any feed line, per collector."""
     return quality.feed_outages(feed(spark, root), threshold_s)

@@ -44,6 +44,7 @@ CLASS_CODES = [
     "SWISS10_LFWA", "SWISS10_LFWAL", "SWISS10_LKW", "SWISS10_LZ", "SWISS10_SZ",
 ]
 PASSENGER_CAR = "SWISS10_PW"
+HEAVY_CLASSES = ["SWISS10_BUS", "SWISS10_LKW", "SWISS10_LZ", "SWISS10_SZ"]
 TOPIC_PREFIX = "traffic-"
 PASSENGER_CAR_TOPIC = TOPIC_PREFIX + PASSENGER_CAR
 HEARTBEAT_MARKER = "alive"
