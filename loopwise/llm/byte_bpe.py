@@ -51,17 +51,6 @@ class Codec:
         return self.encoding.decode_bytes(ids)
 
 
-_codecs: dict[int, Codec] = {}
-
-
-def _codec(ranks: bytes) -> Codec:
-    """One codec per Python worker, kept from task to task."""
-    key = hash(ranks)
-    if key not in _codecs:
-        _codecs[key] = Codec(ranks)
-    return _codecs[key]
-
-
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     """(doc_id, ids) of each whole text, ids as little-endian 32-bit integers.
 
@@ -72,7 +61,7 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks.value)
+        codec = Codec(ranks.value)
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
@@ -89,7 +78,7 @@ def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
         ranks = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks.value)
+        codec = Codec(ranks.value)
         for batch in batches:
             decoded = [codec.decode(np.frombuffer(ids.as_buffer(), "<u4").tolist()) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())],

@@ -126,17 +126,18 @@ def _frequent(sets: DataFrame) -> np.ndarray:
         held: list[np.ndarray] = []
 
         def counted() -> pa.RecordBatch:
-            values, n = np.unique(np.concatenate(held), return_counts=True)
-            keep = n >= 3
-            return pa.RecordBatch.from_arrays([pa.array(values[keep].view(np.int64)), pa.array(n[keep])],
-                                              names=["shingle", "n"])
+            shingles = np.concatenate(held)
+            held.clear()
+            shingles.sort()
+            # A shingle held n times equals the one two places on n - 2 times.
+            values, n = np.unique(shingles[:-2][shingles[:-2] == shingles[2:]], return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n + 2)], names=["shingle", "n"])
 
         for batch in batches:
             for raw in batch.column(0):
                 held.append(np.frombuffer(raw.as_buffer(), np.uint64))
             if sum(map(len, held)) > _COUNT_CHUNK:
                 yield counted()
-                held = []
         if held:
             yield counted()
 

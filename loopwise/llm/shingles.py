@@ -15,7 +15,7 @@ import pyarrow as pa
 WIDTH = 5
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 2**64)
-_SLICE_BYTES = 1 << 19
+_SLICE_BYTES = 1 << 17
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -76,7 +76,7 @@ def _sets_of(data: np.ndarray, cuts: np.ndarray, width: int) -> Iterator[np.ndar
 def shingle_sets(texts: pa.Array, width: int = WIDTH) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of every text of an Arrow string array, in order.
 
-    Null texts give empty sets.  Texts are hashed in slices of a few MB, so
+    Null texts give empty sets.  Texts are hashed in small slices, so
     memory follows the longest single text, not the batch.
     """
     group: list[bytes] = []
