@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loopwise.functions.timekeys import MINUTE_MS, epoch_ms, floor_to, utc_hour_start
@@ -76,20 +76,24 @@ def feed_outages(lines: DataFrame, threshold_s: float = 300.0, bucket_ms: int =
 
 def seqnum_gaps(spark: SparkSession, lines: DataFrame, bucket: int = SEQNUM_BUCKET) -> DataFrame:
     """Missing detection sequence numbers per collector, from accepted detections."""
-    # Repeated positions and repeated numbers only add zero-length steps, so
-    # neither needs a de-duplicating shuffle before the ordered comparison.
     seen = accepted_lines(spark, lines).where(F.col("seqnum").isNotNull()).select("collector", "seqnum")
-    prev = previous_value(
-        seen, ["collector"], "seqnum",
-        order_bucket(F.col("seqnum").cast("bigint") + F.lit(2 ** 31), bucket), "prev_seqnum",
-    )
-    gaps = prev.where(F.col("seqnum").cast("bigint") - F.col("prev_seqnum") > 1)
-    return gaps.select(
-        "collector",
-        F.col("prev_seqnum").alias("after_seqnum"),
-        F.col("seqnum").alias("next_seqnum"),
-        (F.col("seqnum").cast("bigint") - F.col("prev_seqnum") - 1).alias("missing"),
-    )
+    # A set holds at most ``bucket`` numbers, however many lines repeat them.
+    numbers = seen.groupBy(
+        "collector", order_bucket(F.col("seqnum").cast("bigint") + F.lit(2 ** 31), bucket).alias("bucket"),
+    ).agg(F.array_sort(F.collect_set("seqnum")).alias("numbers"))
+
+    def step(after: Column, following: Column) -> Column:
+        return F.struct(after.alias("after_seqnum"), following.alias("next_seqnum"),
+                        (following.cast("bigint") - after - 1).alias("missing"))
+
+    steps = F.zip_with("numbers", F.slice("numbers", 2, F.size("numbers")), step)
+    inside = numbers.select("collector", "bucket", F.element_at("numbers", 1).alias("first"),
+                            F.element_at("numbers", -1).alias("last"),
+                            F.filter(steps, lambda s: s["missing"] > 0).alias("gaps"))
+    before = F.lag("last").over(Window.partitionBy("collector").orderBy("bucket"))
+    gaps = inside.withColumn("gap", step(before, F.col("first"))).select(
+        "collector", F.inline(F.concat(F.array("gap"), "gaps")))
+    return gaps.where("missing > 0")
 
 
 def uid_mismatch(spark: SparkSession, lines: DataFrame) -> DataFrame:

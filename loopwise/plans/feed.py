@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from loopwise.operators import ingest, quality
 from loopwise.schemas import DETECTION_COLUMNS, FEED_POSITION
 from loopwise.session import new_run_dir
 from loopwise.sinks import store
+from loopwise.sources.feed import read_text_captures
 from loopwise.sources.tables import read_table
 
 
@@ -20,6 +21,19 @@ def feed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "feed_lines")
 
 
+def _accepted_and_rejects(spark: SparkSession, lines: DataFrame) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """Accepted lines with their parsed fields, and a function for the rejects per
+    reason, which are counted while the accepted lines are written."""
+    early, late = Observation("feed_dropped"), Observation("feed_rejects")
+    heartbeat = F.col("line").contains(HEARTBEAT_MARKER)
+    seen = lines.observe(early, F.count_if(F.col("line").isNull()).alias("null"), F.count_if(heartbeat).alias("heartbeat"))
+    checked, _ = ingest.with_feed_checks(spark, ingest.drop_heartbeats(seen))
+    reasons = [r for r in REJECT_REASONS if r not in ("null", "heartbeat")]
+    counted = checked.observe(late, *[F.count_if(F.col("reason") == r).alias(r) for r in reasons])
+    return counted.where(F.col("reason").isNull()), lambda: spark.createDataFrame(
+        list({**early.get, **late.get}.items()), "reason string, n bigint")
+
+
 def ingest_detections(spark: SparkSession, lines: DataFrame, target: str, batch_id: int = 0) -> DataFrame:
     """The feed ingest job: drop heartbeats, parse, validate, project, key and append.
 
@@ -29,19 +43,36 @@ def ingest_detections(spark: SparkSession, lines: DataFrame, target: str, batch_
     detection table exactly once: a rerun of the same batch adds nothing.
     """
     if not store.is_committed(spark, target, batch_id):
-        early, late = Observation("feed_dropped"), Observation("feed_rejects")
-        heartbeat = F.col("line").contains(HEARTBEAT_MARKER)
-        seen = lines.observe(early, F.count_if(F.col("line").isNull()).alias("null"), F.count_if(heartbeat).alias("heartbeat"))
-        checked, _ = ingest.with_feed_checks(spark, ingest.drop_heartbeats(seen))
-        reasons = [r for r in REJECT_REASONS if r not in ("null", "heartbeat")]
-        counted = checked.observe(late, *[F.count_if(F.col("reason") == r).alias(r) for r in reasons])
-        accepted = counted.where(F.col("reason").isNull()).select(*DETECTION_COLUMNS)
-        store.write_batch(ingest.distinct_positions(accepted), target, batch_id)
-        counts = spark.createDataFrame(list({**early.get, **late.get}.items()), "reason string, n bigint")
-        store.write_batch(counts, f"{target}_rejects", batch_id)
+        accepted, rejects = _accepted_and_rejects(spark, lines)
+        store.write_batch(ingest.distinct_positions(accepted.select(*DETECTION_COLUMNS)), target, batch_id)
+        store.write_batch(rejects(), f"{target}_rejects", batch_id)
     return store.read_committed(spark, target).drop("batch_id")
 
 
+def ingest_text_captures(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Ingest text captures (``folder/collector=<id>/`` of NDJSON files) into the detection table ``target``.
+
+    Text has no log position, so equal lines of a collector are one detection.
+    The table keeps a digest of each line: a capture read again, or divided
+    among other files, adds nothing.  ``ts`` is the payload's receive time, and
+    reject counts per run are stored at ``<target>_rejects``.
+    """
+    accepted, rejects = _accepted_and_rejects(spark, read_text_captures(spark, folder).select("collector", "line"))
+    received = F.when(F.col("rcvTime").rlike(r"\A[0-9]{1,14}\z"), F.col("rcvTime").try_cast("bigint"))
+    found = accepted.select("collector", "seqnum", F.timestamp_millis(received).alias("ts"), "headway", "gap", "length",
+                            "swiss10Class", F.sha2("line", 256).alias("line_digest"))
+    found = found.dropDuplicates(["collector", "line_digest"])
+    done = store.committed_ids(spark, target)
+    if done:
+        known = store.read_committed(spark, target).select(F.col("collector").alias("known"), "line_digest")
+        found = found.join(known, found["collector"].eqNullSafe(known["known"])
+                           & (found["line_digest"] == known["line_digest"]), "left_anti")
+    batch_id = max(done, default=-1) + 1
+    store.write_batch(found, target, batch_id)
+    store.write_batch(rejects(), f"{target}_rejects", batch_id)
+    return store.read_committed(spark, target).drop("batch_id", "line_digest")
+
+
 def feed_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Typed detection records from the raw feed, appended to the detection table ``target``
     (a new one by default); a second run on the same target adds nothing."""
