@@ -172,6 +172,30 @@ def minute_count_stream(spark: SparkSession, source: str | DataFrame, folder: st
     return _run(pw, handle, checkpoint, "minute_count", every)
 
 
+def minute_count_watermark_stream(spark: SparkSession, source: str | DataFrame, folder: str, checkpoint: str,
+                                  max_files_per_trigger: int | None = 1, grace_ms: int = windows.GRACE_MS,
+                                  size_ms: int = windows.MINUTE_MS, every: str | None = None) -> StreamingQuery:
+    """Publish passenger-car minute counts using Spark's own watermark and state.
+
+    Cheaper than ``minute_count_stream``, but one watermark serves all log
+    partitions and moves only between batches: a late record may still be
+    counted, and a partition far behind the others loses records.  A window is
+    published once, to ``folder/messages``, when the watermark has passed its end.
+    """
+    cars = _stream(spark, source, TRAFFIC_RECORDS, max_files_per_trigger).where(F.col("swiss10Class") == PASSENGER_CAR)
+    # Copies are dropped per window, so a record counts until its window closes.
+    placed = (cars.withWatermark("ts", f"{grace_ms} milliseconds")
+              .select(*RECORD_POSITION, "collector", F.window("ts", f"{size_ms} milliseconds").alias("window"))
+              .dropDuplicates([*RECORD_POSITION, "window"]))
+    closed = placed.groupBy("collector", "window").agg(F.count(F.lit(1)).alias("n")).select(
+        "collector", F.unix_millis("window.start").alias("window_start_ms"), "n")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store.append_once(_messages(batch, size_ms), f"{folder}/messages", batch_id)
+
+    return _run(closed, handle, checkpoint, "minute_count_watermark", every)
+
+
 def _messages(counts: DataFrame, size_ms: int) -> DataFrame:
     end = F.col("window_start_ms") + F.lit(size_ms)
     return counts.select(
