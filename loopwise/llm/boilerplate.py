@@ -1,8 +1,10 @@
 """Remove lines that many sites share, keeping the first place of each.
 
 A line's spread is the number of distinct sites that carry it.  HyperLogLog
-sketches per line, merged while aggregating, estimate it; lines near the
-threshold are counted exactly.
+sketches per line, merged while aggregating, estimate it; lines near their
+threshold are counted exactly.  The longer a line, the less likely it is to
+recur by chance, so the fewer sites it takes; a long passage is shared as soon
+as two documents have it, even of one site.
 """
 
 from __future__ import annotations
@@ -12,8 +14,13 @@ from pyspark.sql import functions as F
 
 from loopwise.llm.tables import corpus_table, saved
 
-# Lines on at least this many sites are boilerplate.
+# Lines of up to SHORT_WORDS words on at least this many sites are boilerplate; longer ones take fewer in proportion.
 SITES = 10
+SHORT_WORDS = 10
+# Lines of at least this many words are passages, which two documents suffice to share.
+LONG_WORDS = 50
+# Scripts without spaces count a word for this many characters.
+WORD_CHARS = 8
 # Shorter lines carry too little text to tell boilerplate from coincidence.
 MIN_CHARS = 20
 SKETCH_BITS = 10
@@ -22,29 +29,40 @@ MARGIN = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
 
 
 def _lines(docs: DataFrame, site: str, min_chars: int) -> DataFrame:
-    """(site, line, place) of every line long enough; ``place`` tells document and position."""
+    """(site, line, words, place) of every line long enough; ``place`` tells document and position."""
     text = F.col("text")
     lines = docs.where(text.isNotNull()).select(
         F.col(site).cast("string").alias("site"), F.col("doc_id"), F.xxhash64(text).alias("text_hash"),
         F.posexplode(F.split(text, "\n")).alias("position", "content"))
-    return lines.where(F.length(F.trim("content")) >= min_chars).select(
-        "site", F.xxhash64(F.trim("content")).alias("line"), F.struct("doc_id", "text_hash", "position").alias("place"))
+    content = F.trim("content")
+    words = F.greatest(F.size(F.split(content, r"\s+")), F.floor(F.length(content) / WORD_CHARS).cast("int"))
+    return lines.where(F.length(content) >= min_chars).select(
+        "site", F.xxhash64(content).alias("line"), words.alias("words"), F.struct("doc_id", "text_hash", "position").alias("place"))
 
 
 def shared_lines(lines: DataFrame, sites: int) -> DataFrame:
-    """(line, first) of the lines on at least ``sites`` sites, with their first place."""
-    spread = saved(lines.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("about"), F.min("place").alias("first")
-    ).where(F.col("about") >= sites * (1 - MARGIN) - 1), "line-spread")
-    near = spread.where(F.col("about") <= sites * (1 + MARGIN) + 1)
+    """(line, first) of the lines on enough sites for their length, with their first place."""
+    about, needed = F.col("about"), F.col("needed")
+    passage = F.col("words") >= LONG_WORDS
+    document = lambda place: F.struct(f"{place}.doc_id", f"{place}.text_hash")
+    spread = saved(lines.groupBy("line", "words").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(~passage, F.col("site")), F.lit(SKETCH_BITS))).alias("about"),
+        F.min("place").alias("first"), F.max("place").alias("last")
+    ).withColumn("needed", F.ceil(sites * F.least(F.lit(1.0), SHORT_WORDS / F.col("words")))).where(
+        F.when(passage, document("first") != document("last")).otherwise(about >= needed * (1 - MARGIN) - 1)
+    ).drop("last"), "line-spread")
+    near = spread.where(~passage & (about <= needed * (1 + MARGIN) + 1))
     exact = (lines.join(near.select("line"), "line", "left_semi").select("line", "site").distinct()
-             .groupBy("line").agg(F.count("site").alias("exact")).where(F.col("exact") >= sites))
-    return spread.where(F.col("about") > sites * (1 + MARGIN) + 1).select("line", "first").union(
-        near.join(exact, "line", "left_semi").select("line", "first"))
+             .groupBy("line").agg(F.count("site").alias("exact")))
+    return spread.where(passage | (about > needed * (1 + MARGIN) + 1)).select("line", "first").union(
+        near.join(exact, "line").where(F.col("exact") >= needed).select("line", "first"))
 
 
 def drop_shared_lines(docs: DataFrame, site: str = "source", sites: int = SITES, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``docs(doc_id, text, ...)`` without repeats of lines that ``sites`` or more sites share.
+    """``docs(doc_id, text, ...)`` without repeats of shared lines and passages.
+
+    Short lines are shared from ``sites`` sites on, longer ones from fewer, and
+    passages of ``LONG_WORDS`` words from two documents on.
 
     The first place of such a line (smallest doc_id) keeps it, so no text
     leaves the corpus.  The new column ``lines_removed`` counts a document's

@@ -103,3 +103,14 @@ def test_shared_lines_stay_only_at_their_first_place(spark):
     near = boilerplate.drop_shared_lines(docs, sites=9)
     assert near.where(F.col("text").contains(rare)).count() == 1
     assert boilerplate.drop_shared_lines(docs.limit(0)).count() == 0
+
+
+def test_longer_lines_need_fewer_sites(spark):
+    line = lambda name, words: " ".join(f"{name}{i}" for i in range(words))
+    # (line, sites of the documents that carry it, whether its repeats go)
+    cases = [(line("passage", 50), ["a", "b"], True), (line("onesite", 60), ["a", "a", "a"], True), (line("nosite", 50), [None, "a"], True),
+             ("字" * 400, ["a", "b"], True), (line("single", 80), ["a"], False), (line("middle", 25), list("abcd"), True),
+             (line("few", 25), list("abc"), False), (line("short", 9), list("abcdefghi"), False)]
+    rows = [(100 * c + i, f"{text}\nown {c} {i}", site, None, None) for c, (text, sites, _) in enumerate(cases) for i, site in enumerate(sites)]
+    got = {r.doc_id: r.lines_removed for r in boilerplate.drop_shared_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {100 * c + i: int(goes and i > 0) for c, (_, sites, goes) in enumerate(cases) for i in range(len(sites))}
