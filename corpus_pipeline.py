@@ -19,10 +19,13 @@ from loopwise.llm.languages import UNKNOWN, predicted_languages
 from loopwise.llm.mixing import mix_sources, repeated
 from loopwise.llm.tables import corpus_table, saved
 
+# A text of which no language has this share of the letters is in none; foreign texts often hold a few Latin names.
+KNOWN_SHARE = 0.2
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language, and fill in the language of the others where it is missing."""
-    labelled = predicted_languages(docs).where(F.col("lang_pred") != UNKNOWN)
+    labelled = predicted_languages(docs).where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= KNOWN_SHARE))
     return labelled.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

@@ -67,7 +67,8 @@ class LanguageModel:
             written.setdefault(script, np.zeros(len(place)))[place[language]] += n
         self.scores = np.log(table / table.sum(0)) if place else table
         total = sum(written.values()) if written else 0
-        self.out = {script: np.where(n >= 0.01 * total, 0.0, _OUT) for script, n in written.items()}
+        # Scripts that only stray words of each language use are not learned.
+        self.out = {script: np.where(n >= 0.01 * total, 0.0, _OUT) for script, n in written.items() if (n >= 0.01 * total).any()}
         self.forget()
 
     def forget(self) -> None:

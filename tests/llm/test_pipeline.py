@@ -20,6 +20,15 @@ def test_stages_keep_clean_documents(spark, small_root):
     assert tokens.count() == docs.count() and tokens.where("octet_length(ids) % 4 <> 0").count() == 0
 
 
+def test_texts_in_no_known_language_go(spark):
+    # Made-up words in two languages, a stray foreign word among them, and texts in a script that neither uses.
+    rows = [(i, f"{word} " * 40 + "中" * (i == 0), lang, "a", 1) for i in range(40) for word, lang in ((f"kalo{i}mi", "aa"), (f"streng{i}oth", "bb"))]
+    rows += [(100, "这是中文" * 20, None, "a", 1), (101, "这是中文" * 20 + " kalomi", None, "a", 1), (102, "kalo kalomi", None, "a", 1), (103, "12 !", "aa", "a", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.identify_languages(spark, docs, "").collect()
+    assert {r.doc_id for r in kept} == {*range(40), 102} and {r.lang for r in kept if r.doc_id == 102} == {"aa"}
+
+
 def test_near_duplicates_leave_one_of_each_group(spark):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(4, text, "en", "a", 1), (2, text + " end", "en", "b", 1), (9, "another text", "en", "a", 1), (None, "no id", None, None, None),
