@@ -124,8 +124,10 @@ class LanguageModel:
         """The best language of each word under the penalty for changes."""
         main = int(scores.sum(0).argmax())
         gains = np.concatenate([np.zeros((1, scores.shape[1])), np.cumsum(scores - scores[:, main:main + 1], 0)])
-        if (gains - np.minimum.accumulate(gains, 0)).max() <= self.penalty:
-            # No stretch gains the price of one change, so one language is best throughout.
+        ends = gains.max() + (gains[-1] - gains).max()
+        if max(ends, (gains - np.minimum.accumulate(gains, 0)).max()) <= self.penalty:
+            # Each stretch between the first and the last adds a change and gains no more than that costs, and the
+            # first and last together don't gain the price of the change left, so one language is best throughout.
             return np.full(len(scores), main)
         kept = np.zeros(scores.shape, bool)
         came = np.zeros(len(scores), np.int64)

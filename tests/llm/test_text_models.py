@@ -42,6 +42,8 @@ def test_spans_and_odd_rows(spark):
 def test_path_is_the_best_of_all():
     rng = np.random.default_rng(4)
     model = languages.LanguageModel({("a", " x "): 1, ("b", " x "): 1, ("c", " x "): 1}, penalty=2.0)
+    # Neither half gains more than the penalty, but both together do.
+    assert model._path(np.array([[1.5, -10, 0], [-10, 1.5, 0]])).tolist() == [0, 1]
     for _ in range(60):
         scores = rng.normal(size=(6, 3)) * rng.choice([0.3, 2, 4])
         value = lambda path: sum(scores[i, s] for i, s in enumerate(path)) - 2 * sum(x != y for x, y in zip(path, path[1:]))
