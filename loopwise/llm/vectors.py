@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 2048
 
 
-def usable_vectors(table: DataFrame) -> DataFrame:
-    """(vec_id, vector) of ``table(vec_id, embedding)`` in double precision.
+def usable_vectors(table: DataFrame, *others: str) -> DataFrame:
+    """(vec_id, vector) of ``table(vec_id, embedding)`` in double precision, and the columns ``others``.
 
     Rows without an id or a vector, and vectors that are empty or hold null or
     non-finite components, are left out.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     return table.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite).select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
+        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"), *others)
 
 
 def matrix(column: pa.Array) -> np.ndarray:
