@@ -13,11 +13,12 @@ decodes a document by looking up every control byte in one table.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -55,45 +56,58 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
 class WordEncoder(dict):
     """Encode texts with a tokenizer that lower-cases and drops white space.
 
-    Such a tokenizer never joins characters across a space, so every word is
-    encoded once and remembered, as its ids' bytes.  Plain words go straight to
-    the BPE model; all others pass through the whole pipeline.
+    Such a tokenizer never joins characters across a space, nor letters with
+    punctuation, so every piece is encoded once and remembered, as its ids'
+    bytes.  Texts in common Latin characters are split into letters, digits and
+    punctuation here; all others only at spaces, and their words pass through
+    the whole pipeline.  Text that spells a special token gets that token's id,
+    as the library does by default.
     """
 
-    _PLAIN = re.compile(r"([A-Za-zß-öø-ɏ]+)([.,]?)")
+    _COMMON = re.compile("[\t-\r -~À-ÖØ-öø-ÿŒœ‐-…€]*")
+    _LETTERS = "a-zß-öø-ÿœ"
+    _PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[0-9]|[^\s0-9{_LETTERS}]+")
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
-    def __missing__(self, word: str) -> bytes:
-        match = self._PLAIN.fullmatch(word)
-        if match is None or not (lower := match[1].lower()).isalpha():
-            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        elif lower != word:
-            ids = self[lower] + (self[match[2]] if match[2] else b"")
+    def __missing__(self, piece: str) -> bytes:
+        if piece.isalpha() and piece.islower() and self._COMMON.fullmatch(piece):
+            text = piece if piece.isascii() else self.as_bytes.pre_tokenize_str(piece)[0][0]
+            ids = [token.id for token in self.model.tokenize(text)]
         else:
-            text = word if word.isascii() else self.as_bytes.pre_tokenize_str(word)[0][0]
-            ids = array("I", [token.id for token in self.model.tokenize(text)]).tobytes()
-        self[word] = ids
-        return ids
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        self[piece] = out = array("I", ids).tobytes()
+        return out
 
     def encode(self, text: str) -> bytes:
         """Little-endian 32-bit ids of a whole text."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
+        if self._COMMON.fullmatch(text) and not any(token in text for token in self.special):
+            return b"".join(map(self.__getitem__, self._PIECES.findall(text.lower())))
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
+    def encode_all(self, texts: Iterable[str | None], end: bytes) -> list[bytes]:
+        """Ids of every text, each followed by ``end``; a null text is empty."""
+        # Nothing here makes reference cycles, and searching the memory for some takes a third of the time.
+        gc.disable()
+        try:
+            return [self.encode(text or "") + end for text in texts]
+        finally:
+            gc.enable()
+
 
 _encoders: dict[int, WordEncoder] = {}
 
 
-def _encoder(definition: str) -> WordEncoder:
+def word_encoder(definition: str) -> WordEncoder:
     """One encoder per Python worker, kept from task to task."""
     key = zlib.crc32(definition.encode())
     if key not in _encoders:
@@ -108,11 +122,11 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> Dat
     end = np.array([end_id], ID).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value)
+        encoder = word_encoder(definition.value)
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
-                ids = [encoder.encode(t.as_py() or "") + end for t in part.column(1)]
+                ids = encoder.encode_all(part.column(1).to_pylist(), end)
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(

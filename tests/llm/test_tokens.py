@@ -40,9 +40,9 @@ def test_pack_round_trips():
 
 def test_word_encoder_equals_whole_text_encoding():
     tokenizer = Tokenizer.from_file(WORDS)
-    tokenizer.encode_special_tokens = True
     encoder = token_files.WordEncoder(tokenizer.to_str())
-    for text in made_up_texts():
+    latin = ["Don't STOP, ÉCOLE's œuvre... (l'été)_x; 12,5 € – 'TIS", "a<|endoftext|>b", "rock'n'roll 'S'll ''d\x0b\x0c?"]
+    for text in [*made_up_texts(), *latin]:
         ids = np.frombuffer(encoder.encode(text or ""), "<u4").tolist()
         assert ids == tokenizer.encode(text or "", add_special_tokens=False).ids, text
 
@@ -53,7 +53,6 @@ def test_token_files_hold_all_ids_in_order(spark, tmp_path):
     docs = spark.createDataFrame(rows, SCHEMA).repartition(5)
     token_files.write_token_files(docs, str(tmp_path / "a"), WORDS)
     tokenizer = Tokenizer.from_file(WORDS)
-    tokenizer.encode_special_tokens = True
     got = sorted(token_files.token_index(spark, str(tmp_path / "a")).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in got] == sorted(r[0] for r in rows)
     start = 0
