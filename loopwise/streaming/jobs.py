@@ -11,11 +11,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loopwise.functions.feedjson import with_feed_parse
 from loopwise.functions.messages import count_message
 from loopwise.operators import windows
+from loopwise.operators.averages import MEASURES, keyed_averages
 from loopwise.operators.dedup import log_records
 from loopwise.schemas import (
     DETECTION_COLUMNS,
@@ -30,7 +31,11 @@ from loopwise.sinks import store
 from loopwise.streaming.state import BatchState
 
 
-def _stream(spark: SparkSession, source: str | DataFrame, schema, max_files: int | None) -> DataFrame:
+# A log position or line that arrives again within this time adds nothing.
+REMEMBER = "7 days"
+
+
+def segment_stream(spark: SparkSession, source: str | DataFrame, schema, max_files: int | None) -> DataFrame:
     """A streaming DataFrame as it is, or the Parquet segments arriving in a folder."""
     if isinstance(source, DataFrame):
         return source
@@ -40,20 +45,28 @@ def _stream(spark: SparkSession, source: str | DataFrame, schema, max_files: int
     return reader.parquet(source)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, name: str, every: str | None) -> StreamingQuery:
+def started(writer: DataStreamWriter, every: str | None, path: str | None = None) -> StreamingQuery:
     """Process what is available now and stop, or go on with a batch ``every`` interval until stopped."""
-    query = (
-        stream.writeStream.queryName(name)
-        .foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .start()
-    )
+    query = writer.trigger(**({"processingTime": every} if every else {"availableNow": True})).start(path)
     if not every:
         query.awaitTermination()
     return query
 
 
+def _run(stream: DataFrame, handler, checkpoint: str, name: str, every: str | None, mode: str = "append") -> StreamingQuery:
+    return started(stream.writeStream.queryName(name).outputMode(mode).foreachBatch(handler)
+                   .option("checkpointLocation", checkpoint), every)
+
+
+def seen_once(stream: DataFrame, key: list[str], remember: str = REMEMBER) -> DataFrame:
+    """Rows whose ``key`` has not arrived before; Spark forgets a key ``remember`` after its first arrival.
+
+    The watermark is on the time of arrival, so no row is ever late.
+    """
+    arrived = stream.withColumn("_arrived_at", F.current_timestamp()).withWatermark("_arrived_at", remember)
+    return arrived.dropDuplicatesWithinWatermark(key).drop("_arrived_at")
+
+
 def _unseen(batch: DataFrame, target: str, position: list[str], batch_id: int | None = None,
             span: DataFrame | None = None) -> DataFrame:
     """Rows of the batch whose position is not yet in the target table.
@@ -89,7 +102,7 @@ def feed_ingest_stream(spark: SparkSession, source: str | DataFrame, target: str
     Heartbeats and invalid lines are dropped as in the batch ingest; each log
     position is written once, across batches, replays and restarts.
     """
-    lines = _stream(spark, source, FEED_LINES, max_files_per_trigger)
+    lines = segment_stream(spark, source, FEED_LINES, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.is_committed(spark, target, batch_id):
@@ -129,7 +142,7 @@ def minute_count_stream(spark: SparkSession, source: str | DataFrame, folder: st
     """
     state = BatchState(spark, f"{folder}/state", STATE_SCHEMA)
     out = f"{folder}/messages"
-    stream = _stream(spark, source, TRAFFIC_RECORDS, max_files_per_trigger)
+    stream = segment_stream(spark, source, TRAFFIC_RECORDS, max_files_per_trigger)
     pw = stream.where(F.col("swiss10Class") == PASSENGER_CAR)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -182,7 +195,7 @@ def minute_count_watermark_stream(spark: SparkSession, source: str | DataFrame,
     counted, and a partition far behind the others loses records.  A window is
     published once, to ``folder/messages``, when the watermark has passed its end.
     """
-    cars = _stream(spark, source, TRAFFIC_RECORDS, max_files_per_trigger).where(F.col("swiss10Class") == PASSENGER_CAR)
+    cars = segment_stream(spark, source, TRAFFIC_RECORDS, max_files_per_trigger).where(F.col("swiss10Class") == PASSENGER_CAR)
     # Copies are dropped per window, so a record counts until its window closes.
     placed = (cars.withWatermark("ts", f"{grace_ms} milliseconds")
               .select(*RECORD_POSITION, "collector", F.window("ts", f"{size_ms} milliseconds").alias("window"))
@@ -191,7 +204,8 @@ def minute_count_watermark_stream(spark: SparkSession, source: str | DataFrame,
         "collector", F.unix_millis("window.start").alias("window_start_ms"), "n")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.append_once(_messages(batch, size_ms), f"{folder}/messages", batch_id)
+        # A batch that runs again must be computed again too, as Spark commits its state on the way.
+        store.write_batch(_messages(batch, size_ms), f"{folder}/messages", batch_id)
 
     return _run(closed, handle, checkpoint, "minute_count_watermark", every)
 
@@ -233,66 +247,30 @@ def published_minute_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 # Running averages ---------------------------------------------------------------
 
-SUMS_SCHEMA = "collector string, sum_headway double, sum_gap double, sum_length double, n bigint"
-
-
 def running_average_stream(spark: SparkSession, source: str | DataFrame, folder: str, checkpoint: str,
-                           max_files_per_trigger: int | None = 1,
-                           view: str = "traffic_pw", every: str | None = None) -> StreamingQuery:
+                           max_files_per_trigger: int | None = 1, view: str = "traffic_pw", every: str | None = None,
+                           remember: str = REMEMBER) -> StreamingQuery:
     """Maintain per-collector passenger-car means over detection segments arriving in ``source``.
 
-    The arriving records are declared as the streaming view ``traffic_pw_stream``
-    and passenger cars are selected from it with SQL.  Each batch is exposed
-    as the view ``traffic_pw`` (collector, headway, gap, length) and
-    aggregated with a SQL statement; the sums are
-    added to the saved per-collector state, and the changed collectors' means
-    are published as that batch's change rows in ``folder/changelog``.
-    Positions already seen are skipped, so replays and copies count once.
+    The passenger cars are declared as the streaming view ``traffic_pw``
+    (collector, headway, gap, length).  A log position that arrives again within
+    ``remember`` counts once.
     """
-    stream = _stream(spark, source, TRAFFIC_RECORDS, max_files_per_trigger)
-    stream.createOrReplaceTempView(f"{view}_stream")
-    pw = spark.sql(
-        f"SELECT log_partition, record_offset, collector, ts, headway, gap, length, swiss10Class "
-        f"FROM {view}_stream WHERE swiss10Class = '{PASSENGER_CAR}'"
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        averages_batch(batch, batch_id, folder, view)
-
-    return _run(pw, handle, checkpoint, "running_averages", every)
+    cars = segment_stream(spark, source, TRAFFIC_RECORDS, max_files_per_trigger).where(F.col("swiss10Class") == PASSENGER_CAR)
+    seen_once(cars, RECORD_POSITION, remember).select("collector", *MEASURES).createOrReplaceTempView(view)
+    return publish_averages(spark.table(view), folder, checkpoint, every)
 
 
-def averages_batch(batch: DataFrame, batch_id: int, folder: str, view: str = "traffic_pw") -> None:
-    """One micro-batch of the running averages: new positions are aggregated with
-    SQL over the view, added to the saved sums and the changed means published.
+def publish_averages(cars: DataFrame, folder: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Publish the means of every collector that ``cars`` changes as change rows in ``folder/changelog``.
 
-    Everything it reads comes from batches before ``batch_id`` and everything it
-    writes replaces that batch's own output, so running it again is harmless.
+    Sums and counts are the state of Spark's streaming aggregation: one row per
+    collector, kept in the checkpoint.
     """
-    spark = batch.sparkSession
-    sums = BatchState(spark, f"{folder}/state/sums", SUMS_SCHEMA)
-    seen = f"{folder}/state/seen"
-    fresh = _unseen(batch.select(*RECORD_COLUMNS), seen, RECORD_POSITION, batch_id).persist()
-    fresh.select("collector", "headway", "gap", "length").createOrReplaceTempView(view)
-    delta = spark.sql(
-        f"SELECT collector, sum(CAST(headway AS DOUBLE)) AS sum_headway, sum(CAST(gap AS DOUBLE)) AS sum_gap, "
-        f"sum(CAST(length AS DOUBLE)) AS sum_length, count(*) AS n FROM {view} GROUP BY collector"
-    )
-    merged = sums.load(batch_id).unionByName(delta).groupBy("collector").agg(
-        F.sum("sum_headway").alias("sum_headway"), F.sum("sum_gap").alias("sum_gap"),
-        F.sum("sum_length").alias("sum_length"), F.sum("n").alias("n"),
-    )
-    changed = merged.join(delta.select("collector"), "collector", "left_semi")
-    rows = changed.select(
-        "collector",
-        (F.col("sum_headway") / F.col("n")).alias("average_headway"),
-        (F.col("sum_gap") / F.col("n")).alias("average_gap"),
-        (F.col("sum_length") / F.col("n")).alias("average_length"),
-    )
-    store.write_batch(rows, f"{folder}/changelog", batch_id)
-    store.write_batch(fresh.select(*RECORD_POSITION), seen, batch_id)
-    sums.save(merged, batch_id)
-    fresh.unpersist()
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        store.write_batch(changed, f"{folder}/changelog", batch_id)
+
+    return _run(keyed_averages(cars), handle, checkpoint, "running_averages", every, mode="update")
 
 
 def averages_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,7 +295,7 @@ def class_label_enrich_stream(spark: SparkSession, source: str | DataFrame, clas
     from loopwise.operators.lookup import latest_by_key, lookup_replace
     from loopwise.schemas import CLASS_ROWS
 
-    stream = _stream(spark, source, TRAFFIC_RECORDS, max_files_per_trigger)
+    stream = segment_stream(spark, source, TRAFFIC_RECORDS, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.is_committed(spark, target, batch_id):
@@ -340,7 +318,7 @@ def class_dispatch_stream(spark: SparkSession, source: str | DataFrame, target:
     """
     from loopwise.operators.routing import TOPIC_FOLDER, in_topic_order, route_by_class
 
-    stream = _stream(spark, source, TRAFFIC_RECORDS, max_files_per_trigger)
+    stream = segment_stream(spark, source, TRAFFIC_RECORDS, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.is_committed(spark, target, batch_id):

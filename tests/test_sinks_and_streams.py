@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -155,10 +156,15 @@ def test_key_and_stamp_live_time(spark):
 def test_replayed_average_batch_counts_once(spark):
     from loopwise.operators import averages, windows
     folder = _folder(spark, "avg_replay")
-    recs = _records(spark).where(F.col("swiss10Class") == "SWISS10_PW")
-    first, second = recs.where(F.col("record_offset") < 1200), recs.where(F.col("record_offset") >= 1200)
-    jobs.averages_batch(first, 0, folder)
-    jobs.averages_batch(second, 1, folder)
-    jobs.averages_batch(second, 1, folder)  # the same batch again, as after a crash before its commit
+    recs = _records(spark)
+    for part in (F.col("record_offset") < 1200, F.col("record_offset") >= 1200):
+        _stage(recs, f"{folder}/landing", part)
+        jobs.running_average_stream(spark, f"{folder}/landing/seg_*", folder, f"{folder}/ck")
+    # Without its last commit, as after a crash, the stream runs that batch again.
+    commits = Path(f"{folder}/ck/commits".removeprefix("file:"))
+    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+    jobs.running_average_stream(spark, f"{folder}/landing/seg_*", folder, f"{folder}/ck")
     expected = averages.keyed_averages(windows.passenger_cars(recs))
     assert spark_rows(jobs.averages_table(spark, folder)) == spark_rows(expected)
