@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loopwise.functions.feedjson import HEARTBEAT_MARKER, REJECT_REASONS
-from loopwise.operators import ingest, quality
+from loopwise.operators import congestion, ingest, quality
 from loopwise.schemas import DETECTION_COLUMNS, FEED_POSITION
 from loopwise.session import new_run_dir
 from loopwise.sinks import store
@@ -34,18 +34,19 @@ def _accepted_and_rejects(spark: SparkSession, lines: DataFrame) -> tuple[DataFr
         list({**early.get, **late.get}.items()), "reason string, n bigint")
 
 
-def ingest_detections(spark: SparkSession, lines: DataFrame, target: str, batch_id: int = 0) -> DataFrame:
+def ingest_detections(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
     """The feed ingest job: drop heartbeats, parse, validate, project, key and append.
 
     Heartbeats and null lines go before the parser sees them.  Rejected lines
-    are counted per reason as they are read, copies included, and the counts
-    stored at ``<target>_rejects`` (reason, n).  The batch is appended to the
-    detection table exactly once: a rerun of the same batch adds nothing.
+    are counted per reason as they are read, copies included, and each run's
+    counts stored at ``<target>_rejects`` (reason, n).  Every log position is in
+    the detection table once: a run over a feed that has grown adds its new
+    lines, and one over the same feed adds nothing.
     """
-    if not store.is_committed(spark, target, batch_id):
-        accepted, rejects = _accepted_and_rejects(spark, lines)
-        store.write_batch(ingest.distinct_positions(accepted.select(*DETECTION_COLUMNS)), target, batch_id)
-        store.write_batch(rejects(), f"{target}_rejects", batch_id)
+    accepted, rejects = _accepted_and_rejects(spark, lines)
+    run = max(store.committed_ids(spark, target), default=-1) + 1
+    store.append_unseen(accepted.select(*DETECTION_COLUMNS), target, FEED_POSITION, span=lines,
+                        before_commit=lambda: store.write_batch(rejects(), f"{target}_rejects", run))
     return store.read_committed(spark, target).drop("batch_id")
 
 
@@ -75,7 +76,7 @@ def ingest_text_captures(spark: SparkSession, folder: str, target: str) -> DataF
 
 def feed_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Typed detection records from the raw feed, appended to the detection table ``target``
-    (a new one by default); a second run on the same target adds nothing."""
+    (a new one by default); a second run on the same target adds only lines that are new."""
     return ingest_detections(spark, feed(spark, root), target or new_run_dir(spark, "feed_ingest") + "/detections")
 
 
@@ -121,16 +122,20 @@ def reject_replay(spark: SparkSession, root: str, new_fields: Sequence[str] = ("
     """Quarantined lines ingested again once the feed may carry ``new_fields``.
 
     Under ``target`` (a new folder by default) the recovered rows are appended to
-    ``detections`` after the ingested ones, and ``quarantine`` keeps the other
-    lines.  A second run on the same target adds nothing.
+    ``detections`` after the ingested ones, and each run's batch of ``quarantine``
+    holds the lines that stay out.  Returned are all recovered rows; a second
+    run on the same target adds only those that are new, also when the feed
+    gains a further field later.
     """
     target = target or new_run_dir(spark, "reject_replay")
     detections = f"{target}/detections"
     ingest_detections(spark, feed(spark, root), detections)
     rejected = feed_reject_audit(spark, root)
-    store.append_once(ingest.recovered_rejects(spark, rejected, new_fields), detections, 1)
-    recovered = store.read_committed(spark, detections).where("batch_id = 1").drop("batch_id")
-    store.append_once(rejected.join(recovered, FEED_POSITION, "left_anti"), f"{target}/quarantine", 0)
+    store.append_unseen(ingest.recovered_rejects(spark, rejected, new_fields), detections, FEED_POSITION, span=rejected)
+    table = store.read_committed(spark, detections).drop("batch_id")
+    recovered = table.join(rejected.select(*FEED_POSITION), FEED_POSITION, "left_semi").select(*table.columns)
+    run = max(store.committed_ids(spark, f"{target}/quarantine"), default=-1) + 1
+    store.write_batch(rejected.join(recovered, FEED_POSITION, "left_anti"), f"{target}/quarantine", run)
     return recovered
 
 
@@ -154,6 +159,13 @@ def feed_outages(spark: SparkSession, root: str, threshold_s: float = 300.0) ->
     return quality.feed_outages(feed(spark, root), threshold_s)
 
 
+def congestion_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a station's traffic had broken down, against its own normal speed and occupancy."""
+    accepted = ingest.accepted_lines(spark, ingest.drop_heartbeats(feed(spark, root)))
+    return congestion.congestion_episodes(ingest.distinct_positions(
+        accepted.select(*FEED_POSITION, "collector", "ts", "occupancy", "headway", "gap", "length")))
+
+
 def capture_replay_dedup(spark: SparkSession, root: str) -> DataFrame:
     """The feed with lines repeated by capture replays removed, written as a table."""
     target = new_run_dir(spark, "capture_replay_dedup") + "/feed"

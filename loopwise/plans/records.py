@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopwise.operators import averages, dedup, quality, routing, stats, windows
-from loopwise.schemas import PASSENGER_CAR, PASSENGER_CAR_TOPIC, RECORD_COLUMNS
+from loopwise.schemas import PASSENGER_CAR, PASSENGER_CAR_TOPIC, RECORD_COLUMNS, RECORD_POSITION
 from loopwise.session import new_run_dir
 from loopwise.sinks import store
 from loopwise.sources.tables import read_table
@@ -40,10 +40,12 @@ def write_class_topics(routed: DataFrame, target: str, batch_id: int = 0) -> Non
 def class_dispatch(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Every log record routed, unchanged, to the topic of its class; written per topic.
 
-    A second run on the same ``target`` adds nothing.
+    A second run on the same ``target`` adds only records that are new.
     """
     target = target or new_run_dir(spark, "class_dispatch") + "/topics"
-    write_class_topics(routing.class_dispatch(log(spark, root)), target)
+    source = records(spark, root)
+    store.append_unseen(routing.route_by_class(source).select(*RECORD_COLUMNS, "topic"), target, RECORD_POSITION, span=source,
+                        partition_by=[routing.TOPIC_FOLDER], arrange=routing.in_topic_order)
     return store.read_committed(spark, target).select(*RECORD_COLUMNS, "topic")
 
 
@@ -52,11 +54,15 @@ def route_by_class(spark: SparkSession, root: str) -> DataFrame:
     return routing.route_by_class(records(spark, root))
 
 
-def log_scan(spark: SparkSession, root: str, topic: str = PASSENGER_CAR_TOPIC) -> DataFrame:
-    """One routed topic read back from the per-topic store (the scan is pruned to it)."""
-    target = new_run_dir(spark, "log_scan") + "/topics"
-    write_class_topics(routing.class_dispatch(log(spark, root)), target)
-    return routing.log_scan(store.read_committed(spark, target).drop("batch_id"), topic).select(*RECORD_COLUMNS)
+def log_scan(spark: SparkSession, root: str, topic: str = PASSENGER_CAR_TOPIC, topics: str | None = None) -> DataFrame:
+    """One routed topic read back from the per-topic store ``topics`` (the scan is pruned to it).
+
+    Without a store the log is routed to a new one first.
+    """
+    if topics is None:
+        topics = new_run_dir(spark, "log_scan") + "/topics"
+        write_class_topics(routing.class_dispatch(log(spark, root)), topics)
+    return routing.log_scan(store.read_committed(spark, topics).drop("batch_id"), topic).select(*RECORD_COLUMNS)
 
 
 def declared_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -86,11 +92,14 @@ def implausible_detections(spark: SparkSession, root: str) -> DataFrame:
 
 # Counting -------------------------------------------------------------------
 
-def minute_count_final(spark: SparkSession, root: str) -> DataFrame:
-    """Final passenger-car counts per collector and minute, published to the minute-count topic."""
-    topic = new_run_dir(spark, "minute_count_final") + "/traffic-SWISS10_PW-minute-count"
-    store.append_once(windows.minute_count_final(records(spark, root)), topic, 0)
-    return store.read_committed(spark, topic).drop("batch_id")
+def minute_count_final(spark: SparkSession, root: str, topics: str | None = None) -> DataFrame:
+    """Final passenger-car counts per collector and minute, from the passenger-car topic to the minute-count topic.
+
+    ``topics`` is a folder that ``class_dispatch`` has filled; without one the log is routed first.
+    """
+    counts = new_run_dir(spark, "minute_count_final") + "/traffic-SWISS10_PW-minute-count"
+    store.append_once(windows.minute_count_final(log_scan(spark, root, topics=topics)), counts, 0)
+    return store.read_committed(spark, counts).drop("batch_id")
 
 
 def tumbling_count(spark: SparkSession, root: str, size_ms: int = 60_000) -> DataFrame:
@@ -152,26 +161,33 @@ def running_averages(spark: SparkSession, root: str) -> DataFrame:
     return averages.running_averages(passenger_cars(spark, root))
 
 
-def table_sink(spark: SparkSession, root: str, batches: int = 2) -> DataFrame:
-    """Averages published as a changelog in batches, then folded back into a table.
+def publish_averages_batch(cars: DataFrame, target: str, batch_id: int) -> None:
+    """Publish the all-time means that a batch of new passenger-car records changes, as change rows in ``target``.
 
-    The passenger-car records are split into ``batches`` offset ranges; after
-    each batch the changed keys' all-time means so far are written as that
-    batch's change rows (overwriting the batch folder, so a rerun is harmless).
-    The table read back is the latest row per collector.
+    A change row carries the sums and the count behind its means, so a batch
+    reads its own records and the latest row of each collector, not earlier
+    records.  Running a batch again replaces its rows.
     """
+    spark = cars.sparkSession
+    totals = [*[f"sum_{m}" for m in averages.MEASURES], "n"]
+    new = cars.groupBy("collector").agg(
+        *[F.sum(F.col(m).cast("double")).alias(f"sum_{m}") for m in averages.MEASURES], F.count("*").alias("n"))
+    if any(done < batch_id for done in store.committed_ids(spark, target)):
+        known = store.latest_rows(store.read_committed(spark, target, before=batch_id), ["collector"], [])
+        new = new.join(known.select("collector", *[F.col(c).alias(f"known_{c}") for c in totals]), "collector", "left").select(
+            "collector", *[(F.col(c) + F.coalesce(f"known_{c}", F.lit(0))).alias(c) for c in totals])
+    store.write_batch(new.select(
+        "collector", *[(F.col(f"sum_{m}") / F.col("n")).alias(f"average_{m}") for m in averages.MEASURES], *totals), target, batch_id)
+
+
+def table_sink(spark: SparkSession, root: str, batches: int = 2) -> DataFrame:
+    """Averages published as a changelog in ``batches`` parts of the log, then folded back into a table."""
     target = new_run_dir(spark, "table_sink") + "/averages_changelog"
     pw = passenger_cars(spark, root)
-    part = F.pmod(F.col("record_offset"), F.lit(batches))
     for b in range(batches):
-        upto = pw.where(part <= b)
-        changed = pw.where(part == b).select("collector").distinct()
-        rows = averages.keyed_averages(upto).join(changed, "collector", "left_semi")
-        store.write_batch(rows, target, b)
-    table = store.read_committed(spark, target)
-    return store.latest_rows(table, ["collector"], []).select(
-        "collector", "average_headway", "average_gap", "average_length"
-    )
+        publish_averages_batch(pw.where(F.pmod("record_offset", F.lit(batches)) == b), target, b)
+    return store.latest_rows(store.read_committed(spark, target), ["collector"], []).select(
+        "collector", *[f"average_{m}" for m in averages.MEASURES])
 
 
 # Statistics ------------------------------------------------------------------
@@ -234,11 +250,7 @@ def append_records(spark: SparkSession, batch: DataFrame, target: str, batch_id:
     """
     if store.is_committed(spark, target, batch_id):
         return False
-    fresh = dedup.log_records(batch)
-    if store.path_exists(spark, target):
-        existing = store.read_committed(spark, target).select("log_partition", "record_offset")
-        fresh = fresh.join(existing, ["log_partition", "record_offset"], "left_anti")
-    store.write_batch(fresh.select(*RECORD_COLUMNS), target, batch_id)
+    store.write_batch(store.unseen_rows(batch.select(*RECORD_COLUMNS), target, RECORD_POSITION, batch_id), target, batch_id)
     return True
 
 

@@ -9,6 +9,10 @@ that are written exactly once per batch, whatever restarts happen.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,13 +56,19 @@ def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
     return batch_id in committed_ids(spark, root)
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one batch (replacing an earlier attempt of the same batch) and commit it."""
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None,
+                before_commit: Callable[[], None] | None = None) -> None:
+    """Write one batch (replacing an earlier attempt of the same batch) and commit it.
+
+    ``before_commit`` runs in between: what it writes is there whenever the batch is.
+    """
     spark = df.sparkSession
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{root}/batch_id={batch_id}")
+    if before_commit:
+        before_commit()
     marker = spark.createDataFrame([(batch_id,)], T.StructType([T.StructField("batch_id", T.LongType())]))
     marker.coalesce(1).write.mode("overwrite").parquet(f"{root}/{COMMITS}/batch_id={batch_id}")
 
@@ -71,6 +81,44 @@ def append_once(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     return True
 
 
+def unseen_rows(batch: DataFrame, root: str, position: list[str], before: int | None = None,
+                span: DataFrame | None = None) -> DataFrame:
+    """One row of the batch for each position that is not yet in the table.
+
+    Only batches committed below ``before`` count, so a replayed batch is
+    compared with what preceded it, not with its own earlier attempt.  Only
+    the offset range the batch covers in each log partition is read from the
+    table (literal bounds, so the Parquet scan skips other row groups).  They
+    come from ``span``, where rows with the same positions are cheaper to read.
+    """
+    spark = batch.sparkSession
+    fresh = batch.dropDuplicates(position)
+    if not path_exists(spark, root):
+        return fresh
+    part, offset = position
+    bounds = (span or fresh).groupBy(part).agg(F.min(offset).alias("lo"), F.max(offset).alias("hi")).collect()
+    if not bounds:
+        return fresh
+    covered = reduce(or_, [(F.col(part) == row[part]) & F.col(offset).between(row["lo"], row["hi"]) for row in bounds])
+    existing = read_committed(spark, root, before=before).where(covered).select(*position)
+    return fresh.join(existing, position, "left_anti")
+
+
+def append_unseen(rows: DataFrame, root: str, position: list[str], span: DataFrame | None = None,
+                  partition_by: list[str] | None = None, arrange: Callable[[DataFrame], DataFrame] | None = None,
+                  before_commit: Callable[[], None] | None = None) -> int:
+    """Append the rows whose position is not yet in the table as its next batch, and return the batch's id.
+
+    An input that has grown since the last run adds its new rows, an unchanged
+    one adds an empty batch, and a run after a stop repeats the unfinished one.
+    ``arrange`` lays out the new rows before they are written.
+    """
+    batch_id = max(committed_ids(rows.sparkSession, root), default=-1) + 1
+    fresh = unseen_rows(rows, root, position, batch_id, span)
+    write_batch(arrange(fresh) if arrange else fresh, root, batch_id, partition_by, before_commit)
+    return batch_id
+
+
 def read_committed(spark: SparkSession, root: str, schema: T.StructType | str | None = None,
                    before: int | None = None) -> DataFrame:
     """All committed batches of a table (only those below ``before`` when given),

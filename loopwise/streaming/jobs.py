@@ -67,32 +67,6 @@ def seen_once(stream: DataFrame, key: list[str], remember: str = REMEMBER) -> Da
     return arrived.dropDuplicatesWithinWatermark(key).drop("_arrived_at")
 
 
-def _unseen(batch: DataFrame, target: str, position: list[str], batch_id: int | None = None,
-            span: DataFrame | None = None) -> DataFrame:
-    """Rows of the batch whose position is not yet in the target table.
-
-    Only batches committed before ``batch_id`` count, so a replayed batch is
-    compared with what preceded it, not with its own earlier attempt.  Only
-    the offset range the batch covers in each log partition is read from the
-    target (literal bounds, so the Parquet scan skips other row groups).  They
-    come from ``span``, where rows with the same positions are cheaper to read.
-    """
-    spark = batch.sparkSession
-    fresh = batch.dropDuplicates(position)
-    if not store.path_exists(spark, target):
-        return fresh
-    part, offset = position
-    bounds = (span or fresh).groupBy(part).agg(F.min(offset).alias("lo"), F.max(offset).alias("hi")).collect()
-    if not bounds:
-        return fresh
-    cond = None
-    for row in bounds:
-        c = (F.col(part) == row[part]) & F.col(offset).between(row["lo"], row["hi"])
-        cond = c if cond is None else cond | c
-    existing = store.read_committed(spark, target, before=batch_id).where(cond).select(*position)
-    return fresh.join(existing, position, "left_anti")
-
-
 # Feed ingest --------------------------------------------------------------------
 
 def feed_ingest_stream(spark: SparkSession, source: str | DataFrame, target: str, checkpoint: str,
@@ -110,7 +84,7 @@ def feed_ingest_stream(spark: SparkSession, source: str | DataFrame, target: str
         # Parsed per micro-batch, where a batch of few large files is spread
         # over all cores before the CPU-heavy parse.
         accepted = with_feed_parse(spark, batch).where(F.col("reason").isNull()).select(*DETECTION_COLUMNS)
-        store.write_batch(_unseen(accepted, target, FEED_POSITION, batch_id, span=batch), target, batch_id)
+        store.write_batch(store.unseen_rows(accepted, target, FEED_POSITION, batch_id, span=batch), target, batch_id)
 
     return _run(lines, handle, checkpoint, "feed_ingest", every)
 
@@ -301,7 +275,7 @@ def class_label_enrich_stream(spark: SparkSession, source: str | DataFrame, clas
         if store.is_committed(spark, target, batch_id):
             return
         labels = latest_by_key(spark.read.schema(CLASS_ROWS).parquet(class_rows_path))
-        fresh = _unseen(batch.select(*RECORD_COLUMNS), target, RECORD_POSITION, batch_id)
+        fresh = store.unseen_rows(batch.select(*RECORD_COLUMNS), target, RECORD_POSITION, batch_id)
         store.write_batch(lookup_replace(fresh, labels), target, batch_id)
 
     return _run(stream, handle, checkpoint, "class_label_enrich", every)
@@ -323,7 +297,7 @@ def class_dispatch_stream(spark: SparkSession, source: str | DataFrame, target:
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.is_committed(spark, target, batch_id):
             return
-        fresh = _unseen(batch.select(*RECORD_COLUMNS), target, RECORD_POSITION, batch_id)
+        fresh = store.unseen_rows(batch.select(*RECORD_COLUMNS), target, RECORD_POSITION, batch_id)
         store.write_batch(in_topic_order(route_by_class(fresh)), target, batch_id, partition_by=[TOPIC_FOLDER])
 
     return _run(stream, handle, checkpoint, "class_dispatch", every)
