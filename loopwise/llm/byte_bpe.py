@@ -22,6 +22,8 @@ PIECE = 1 << 16
 # No match of SPLIT goes on from a printable ASCII character to a space or line
 # feed, and every match up to there is the same without what follows.
 _SAFE = re.compile(r"(?<=[!-~])(?=[ \n])")
+# Runs of white space this long overflow the library's pattern matcher.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % PIECE)
 
 
 def pieces(text: str, size: int = PIECE) -> Iterator[str]:
@@ -42,8 +44,19 @@ class Codec:
     def __init__(self, ranks: bytes):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+        # For a text that is one match of SPLIT.
+        self.unsplit = tiktoken.Encoding("ranks-unsplit", pat_str=r"[\s\S]+", mergeable_ranks=table, special_tokens={})
 
     def encode(self, text: str, size: int = PIECE) -> list[int]:
+        ids, start = [], 0
+        for space in _LONG_SPACE.finditer(text):
+            # All of a run is one match, but for the last character if text follows.
+            end = space.end() - (space.end() < len(text))
+            ids += self._encode(text[start:space.start()], size) + self.unsplit.encode_ordinary(text[space.start():end])
+            start = end
+        return ids + self._encode(text[start:], size)
+
+    def _encode(self, text: str, size: int) -> list[int]:
         return [i for piece in pieces(text, size) for i in self.encoding.encode_ordinary(piece)]
 
     def decode(self, ids: list[int]) -> bytes:

@@ -78,6 +78,10 @@ def test_pieces_encode_like_whole_texts(spark):
     for text in texts:
         for size in (1, 7, 50):
             assert codec.encode(text or "", size) == library.encode_ordinary(text or "")
+    # Runs of white space of the length that is handled apart, within what the library can match.
+    for text in ("a" + " \n" * 50_000 + "b", "\t" * 70_000, " " * 70_000 + "é\n" + "\n" * 70_000):
+        assert codec.encode(text) == library.encode_ordinary(text)
+    assert codec.decode(codec.encode("\n" * 2_000_000 + "a")) == b"\n" * 2_000_000 + b"a"
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA)
     for r in byte_bpe.round_trip_digests(docs, RANKS).collect():
         text = texts[r.doc_id] or ""
