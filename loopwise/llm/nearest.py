@@ -10,6 +10,7 @@ of a calibration sample, found among all vectors, are reached at the wanted rate
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -78,18 +79,19 @@ class Tree:
                     work.append((to, inside))
         return out
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves, best bin first."""
+    def visits(self, query: np.ndarray, leaves: int, sizes: np.ndarray | None = None, rows: int = 0) -> list[int]:
+        """The first ``leaves`` leaves, best bin first, and more until they hold at least ``rows`` rows."""
         def branches(node: int) -> list[tuple[float, bool, int]]:
             gaps = ((self.centres[node] - query) ** 2).sum(1).tolist()
             return [(gap, *branch) for gap, branch in zip(gaps, self.branches[node])]
 
-        queue, found = branches(0), []
+        queue, found, held = branches(0), [], 0
         heapify(queue)
-        while queue and len(found) < most:
+        while queue and (len(found) < leaves or held < rows):
             _, is_leaf, to = heappop(queue)
             if is_leaf:
                 found.append(to)
+                held += int(sizes[to]) if sizes is not None else 0
             else:
                 for branch in branches(to):
                     heappush(queue, branch)
@@ -117,6 +119,7 @@ def nearest_in(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, quer
 
 
 FOUND = "query_id long, vec_id long, score double"
+RESULT = "query_id long, rank int, vec_id long, score double"
 
 
 def _sample(rows: DataFrame, n: int, salt: int) -> tuple[np.ndarray, np.ndarray]:
@@ -149,15 +152,20 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = K, recall: f
     """(query_id, rank, vec_id, score): about the ``k`` nearest rows of each query row of ``table(vec_id, embedding)``.
 
     ``score`` is the cosine in double precision; ties go to the smaller vec_id.
-    A query never finds its own vec_id.  Zero vectors, those of another length
-    than most, and rows that ``usable_vectors`` leaves out take no part; other
-    columns are ignored.  With at most ``k`` candidates all are returned.
+    A query never finds its own vec_id, and meets only vectors of its length:
+    each length has a tree of its own.  Zero vectors and rows that
+    ``usable_vectors`` leaves out take no part; other columns are ignored.
+    With at most ``k`` candidates all are returned.
     """
     rows = usable_vectors(table).where(F.exists("vector", lambda x: x != 0))
-    usual = rows.groupBy(F.size("vector").alias("dims")).count().orderBy(F.desc("count"), "dims").first()
-    rows = rows.where(F.size("vector") == (usual[0] if usual else 0))
-    tree = Tree(unit(_sample(rows, FIT_ROWS, 1)[1]) if usual else np.zeros((0, 1)))
-    shared = table.sparkSession.sparkContext.broadcast(tree)
+    lengths = sorted(r[0] for r in rows.select(F.size("vector")).distinct().collect())
+    found = [_of_one_length(rows.where(F.size("vector") == n), is_query, k, recall) for n in lengths]
+    return reduce(DataFrame.union, found) if found else rows.sparkSession.createDataFrame([], RESULT)
+
+
+def _of_one_length(rows: DataFrame, is_query: Column, k: int, recall: float) -> DataFrame:
+    tree = Tree(unit(_sample(rows, FIT_ROWS, 1)[1]))
+    shared = rows.sparkSession.sparkContext.broadcast(tree)
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,10 +174,13 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = K, recall: f
 
     indexed = saved(rows.mapInArrow(leaves, "vec_id long, vector array<double>, leaf int"), "vector-leaves")
     visits = max(_visits_for(indexed, tree, k, recall), 1)
+    sizes = np.zeros(tree.leaves, np.int64)
+    for leaf, n in indexed.groupBy("leaf").count().collect():
+        sizes[leaf] = n
 
     def walks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.visits(q, visits) for q in unit(matrix(batch.column(1)))] if len(batch) else []
+            found = [shared.value.visits(q, visits, sizes, k + 1) for q in unit(matrix(batch.column(1)))] if len(batch) else []
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int32()))],
                                              names=["vec_id", "vector", "leaves"])
 

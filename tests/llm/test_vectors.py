@@ -63,6 +63,11 @@ def test_stored_embeddings(spark, small_root):
 def test_neighbours(spark):
     rows = [*made_up_vectors(n=3000), (20_000, [0.0] * 8, None, None), (20_050, [1.0, 2.0], None, None)]
     got = nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 50 == 0).collect()
+    rows += [(30_000 + 25 * i, [float(i), 1.0, 0.5], None, None) for i in range(4)]
+    got = nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 50 == 0).collect()
+    assert sorted((r.query_id, r.vec_id) for r in got if r.query_id >= 30_000) == [
+        (q, 30_000 + 25 * i) for q in (30_000, 30_050) for i in range(4) if 30_000 + 25 * i != q]
+    got = [r for r in got if r.query_id < 30_000]
     true = brute_cosines([r for r in rows if not r[1] or len(r[1]) == 8], 50, 5)
     found = {}
     for r in sorted(got, key=lambda r: r["rank"]):
@@ -73,3 +78,12 @@ def test_neighbours(spark):
     few = spark.createDataFrame(rows[50:53], SCHEMA)
     assert nearest_neighbours(few, F.col("vec_id") % 50 == 0).count() == 2
     assert nearest_neighbours(few.limit(0), F.lit(True)).count() == 0
+
+
+def test_outliers_among_tight_groups_have_all_neighbours(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(40, 16))
+    rows = [(i, centres[i // 100].tolist(), None, None) for i in range(4000)] + [
+        (5000 + 50 * i, (8 * rng.normal(size=16)).tolist(), None, None) for i in range(20)]
+    got = nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 50 == 0)
+    assert {r["count"] for r in got.groupBy("query_id").count().collect()} == {5} and got.count() == 5 * 100
