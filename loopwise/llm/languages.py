@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loopwise.llm.tables import corpus_table
@@ -23,8 +23,8 @@ from loopwise.llm.tables import corpus_table
 UNKNOWN = "und"
 # About this many documents of each language, chosen by a hash, fit the model.
 FIT_DOCUMENTS = 1000
-MAX_LANGUAGES = 200
-MAX_TRIGRAMS = 200_000
+# Commonest trigrams that the model keeps of each language.
+TRIGRAMS = 50_000
 PENALTY = 12.0
 _OUT = -50.0
 REMEMBERED_WORDS = 400_000
@@ -46,6 +46,14 @@ def script_of(letter: str) -> str:
     return SCRIPTS[bisect_right(_STARTS, ord(letter)) - 1][1]
 
 
+def letter_runs(text: str) -> list[str]:
+    """Runs of letters; signs such as \u00bd and \u2460 are none, though they match as such."""
+    runs = _LETTERS.findall(text)
+    if all(map(str.isalpha, runs)):
+        return runs
+    return [part for run in runs for part in "".join(c if c.isalpha() else " " for c in run).split()]
+
+
 def trigrams(letters: str) -> list[str]:
     padded = f" {letters} "
     return [padded[i:i + 3] for i in range(len(padded) - 2)]
@@ -87,7 +95,7 @@ class LanguageModel:
         for i, word in enumerate(words, start):
             self.known[word] = i
             self.letters[i], self.scored[i], self.word_scores[i] = 0, False, 0
-            for run in _LETTERS.findall(word):
+            for run in letter_runs(word):
                 self.letters[i] += len(run)
                 out = self.out.get(script_of(run[0]))
                 if out is not None:
@@ -149,11 +157,11 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> LanguageModel:
     """A model from ``labelled(doc_id, text, lang)``; rows without text or lang don't count.
 
-    A hash of doc_id and text picks about ``documents`` texts of each of the
-    ``MAX_LANGUAGES`` commonest languages; Spark counts their trigrams.
+    A hash of doc_id and text picks about ``documents`` texts of each language;
+    Spark counts their trigrams and keeps each language's ``TRIGRAMS`` commonest.
     """
     rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    sizes = rows.groupBy("lang").count().collect()
     if not sizes:
         return LanguageModel({})
     share = F.create_map(*[F.lit(x) for lang, n in sizes for x in (lang, documents / n)])
@@ -163,7 +171,7 @@ def fit_languages(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> Langua
         counts: dict[str, Counter] = {}
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                counts.setdefault(lang, Counter()).update(_LETTERS.findall(text.as_py().lower()))
+                counts.setdefault(lang, Counter()).update(letter_runs(text.as_py().lower()))
         for lang, words in counts.items():
             grams = Counter()
             for word, n in words.items():
@@ -173,7 +181,9 @@ def fit_languages(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> Langua
                                               pa.array(list(grams.values()), pa.int64())], names=["lang", "gram", "n"])
 
     counts = (sample.select("lang", "text").mapInArrow(run, "lang string, gram string, n long")
-              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang", "gram").limit(MAX_TRIGRAMS))
+              .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+              .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")))
+              .where(F.col("place") <= TRIGRAMS))
     return LanguageModel({(r.lang, r.gram): r.n for r in counts.collect()})
 
 
@@ -200,6 +210,8 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     *part.columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64()),
                     pa.array([[dict(zip(("lang", "first", "words"), s)) for s in f[2]] for f in found], spans),
                 ], names=[*part.schema.names, *names])
+        # Workers live on, so they don't keep the words of a task.
+        shared.value.forget()
 
     schema = kept.select("*", *[F.lit(None).cast(t).alias(n) for n, t in (x.split(" ", 1) for x in re.split(r", (?=lang_)", new))]).schema
     return kept.mapInArrow(run, schema)

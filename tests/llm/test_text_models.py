@@ -82,3 +82,9 @@ def test_roles_of_held_out_transcripts(spark):
     assert chat.format_transcripts(docs.limit(0), model).count() == 0
     empty = chat.fit_roles(docs.limit(0))
     assert empty.turns("User: a")[0][1] == "a"
+
+
+def test_number_signs_are_no_letters():
+    model = languages.LanguageModel({("en", " a "): 5})
+    assert all(model.label(text)[:2] == (languages.UNKNOWN, 0.0) for text in ("² ½", "①", "12 _", ""))
+    assert model.label("① a")[0] == "en"
