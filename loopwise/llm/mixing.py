@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loopwise.llm.tables import corpus_table, saved
+from loopwise.llm.tables import corpus_table, free_name, saved
 
 # Sources in code-point order weigh these in turn.
 WEIGHTS = (3, 1, 2)
@@ -98,9 +98,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     new = ["size", "source_size", "target", "taken"]
     kept = docs.drop(*new)
     plan = mix_plan(docs, weights, share, passes, seed)
-    placed = kept.withColumn("size", words(F.col("text"))).join(plan, F.col("source").eqNullSafe(F.col("of_source")), "left")
-    last = F.when(_order(seed) < F.col("cut"), F.col("size")).when(_order(seed) == F.col("cut"), F.col("cut_words")).otherwise(0)
-    return placed.withColumn("taken", (F.col("passes") * F.col("size") + last).cast("long")).select(*kept.columns, *new)
+    name = free_name(kept, "plan")
+    found = lambda column: F.col(f"{name}.{column}")
+    placed = kept.withColumn("size", words(F.col("text"))).join(
+        plan.select(F.struct("*").alias(name)), F.col("source").eqNullSafe(found("of_source")), "left")
+    last = F.when(_order(seed) < found("cut"), F.col("size")).when(_order(seed) == found("cut"), found("cut_words")).otherwise(0)
+    return placed.select(
+        *[F.col(f"`{c}`") for c in kept.columns], "size", found("source_size").alias("source_size"), found("target").alias("target"),
+        (found("passes") * F.col("size") + last).cast("long").alias("taken"))
 
 
 def repeated(mixed: DataFrame) -> DataFrame:

@@ -13,6 +13,14 @@ def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, longer if the table has such a column already."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 # Rows of texts and sets are wide, so Python steps take them in batches of this size.
 BATCH_BYTES = "4m"
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"

@@ -77,6 +77,8 @@ def test_mix_meets_every_target(spark):
     for r in got:
         assert r.source_size == sizes[r.source] and r.target == pytest.approx(target[r.source])
     assert all(abs(taken[s] - target[s]) <= 41 for s in sizes)
+    clashing = docs.withColumns({c: F.lit(1) for c in ("passes", "cut", "plan", "of_source")})
+    assert mixing.mix_sources(clashing).agg(F.sum("taken")).first()[0] == sum(taken.values())
     again = mixing.mix_sources(docs.repartition(7)).collect()
     assert Counter(map(str, again)) == Counter(map(str, got))
     copies = Counter(r.doc_id for r in mixing.repeated(mixing.mix_sources(docs)).collect())
@@ -102,6 +104,8 @@ def test_shared_lines_stay_only_at_their_first_place(spark):
     assert got == expected
     near = boilerplate.drop_shared_lines(docs, sites=9)
     assert near.where(F.col("text").contains(rare)).count() == 1
+    clashing = docs.withColumns({c: F.lit(1) for c in ("positions", "removed", "of_doc", "line")})
+    assert boilerplate.drop_shared_lines(clashing).columns == [*clashing.columns, "lines_removed"]
     assert boilerplate.drop_shared_lines(docs.limit(0)).count() == 0
 
 
@@ -112,5 +116,16 @@ def test_longer_lines_need_fewer_sites(spark):
              ("字" * 400, ["a", "b"], True), (line("single", 80), ["a"], False), (line("middle", 25), list("abcd"), True),
              (line("few", 25), list("abc"), False), (line("short", 9), list("abcdefghi"), False)]
     rows = [(100 * c + i, f"{text}\nown {c} {i}", site, None, None) for c, (text, sites, _) in enumerate(cases) for i, site in enumerate(sites)]
+    # A line of four characters takes 50 sites.
+    menu = [("menu", [f"s{i}" for i in range(50)], True), ("news", [f"s{i}" for i in range(49)], False)]
+    rows += [(100 * c + i, f"{text}\nown {c} {i}", site, None, None) for c, (text, sites, _) in enumerate(menu, len(cases)) for i, site in enumerate(sites)]
+    cases += menu
     got = {r.doc_id: r.lines_removed for r in boilerplate.drop_shared_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {100 * c + i: int(goes and i > 0) for c, (_, sites, goes) in enumerate(cases) for i in range(len(sites))}
+
+
+def test_texts_of_many_lines_are_cleaned_fast(spark):
+    shared = [f"line {i} that many of the sites carry" for i in range(20_000)]
+    rows = [(site, "\n".join(x for i in range(0, 20_000, 2) for x in (shared[i], f"{site}-{i}")), f"s{site}", None, None) for site in range(12)]
+    got = boilerplate.drop_shared_lines(spark.createDataFrame(rows, SCHEMA)).where("doc_id > 0").collect()
+    assert all(r.lines_removed == 10_000 and r.text == "\n".join(f"{r.doc_id}-{i}" for i in range(0, 20_000, 2)) for r in got)
