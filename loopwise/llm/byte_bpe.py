@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopwise.llm.tables import corpus_table
+from loopwise.llm.tables import corpus_table, freeing
 
 # How the rank files' vocabularies split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -82,7 +82,7 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, "doc_id long, ids binary")
+        freeing(run), "doc_id long, ids binary")
 
 
 def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
@@ -97,7 +97,7 @@ def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())],
                                              names=["doc_id", "ids", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, decoded binary")
+    return encoded.select("doc_id", "ids").mapInArrow(freeing(run), "doc_id long, ids binary, decoded binary")
 
 
 def round_trip_digests(docs: DataFrame, rank_file: str) -> DataFrame:

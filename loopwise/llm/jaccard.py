@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from loopwise.llm.components import components
 from loopwise.llm.shingles import WIDTH, mix, shingle_sets
-from loopwise.llm.tables import corpus_table, saved
+from loopwise.llm.tables import corpus_table, freeing, saved
 
 THRESHOLD = 80
 # One listed shingle costs about as much as this many subsets: it is sorted,
@@ -112,7 +112,7 @@ def _documents_as_sets(docs: DataFrame, width: int) -> DataFrame:
                 ], names=["doc_id", "n", "set_id", "bits", "shingles"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).mapInArrow(
-        run, "doc_id long, n long, set_id long, bits binary, shingles binary")
+        freeing(run), "doc_id long, n long, set_id long, bits binary, shingles binary")
 
 
 def _frequent(sets: DataFrame) -> np.ndarray:
@@ -141,7 +141,7 @@ def _frequent(sets: DataFrame) -> np.ndarray:
         if held:
             yield counted()
 
-    counts = saved(sets.where("n > 0").select("shingles").mapInArrow(run, "shingle long, n long"), "jaccard-frequent")
+    counts = saved(sets.where("n > 0").select("shingles").mapInArrow(freeing(run), "shingle long, n long"), "jaccard-frequent")
     top = (counts.groupBy("shingle").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).toPandas())
     return top["shingle"].to_numpy(np.int64)[::-1].copy().view(np.uint64)
@@ -165,7 +165,7 @@ def _subsets(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
                                              names=["subset", "size", "set_id", "n"])
 
     return sets.where(F.col("n").between(1, boundary)).select("n", "set_id", "shingles").mapInArrow(
-        run, "subset long, size long, set_id long, n long")
+        freeing(run), "subset long, size long, set_id long, n long")
 
 
 def _links_of_small(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
@@ -215,9 +215,9 @@ def _lists(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
                                              names=["shingle", "set_id", "rest"])
 
     large = sets.where(F.col("n") >= max(1, least_overlap(boundary + 1, percent)))
-    listed = large.select("set_id", "shingles").mapInArrow(first_shingles, "shingle long, set_id long, rest long")
+    listed = large.select("set_id", "shingles").mapInArrow(freeing(first_shingles), "shingle long, set_id long, rest long")
     kept = (listed.repartitionByRange("shingle", "set_id").sortWithinPartitions("shingle", "set_id")
-            .mapInArrow(shared_only, "shingle long, set_id long, rest long"))
+            .mapInArrow(freeing(shared_only), "shingle long, set_id long, rest long"))
     return saved(kept, "jaccard-lists")
 
 
@@ -231,7 +231,7 @@ def _may_link(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     side = lambda name: nodes.select(F.col("set_id").alias(name), F.col("bits").alias(f"bits_{name}"),
                                      F.col("n").alias(f"n_{name}"))
     return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").select(
-        "a", "b", "bits_a", "bits_b", "n_a", "n_b").mapInArrow(run, "a long, b long")
+        "a", "b", "bits_a", "bits_b", "n_a", "n_b").mapInArrow(freeing(run), "a long, b long")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -253,7 +253,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
               .groupBy("set_id").agg(F.any_value("shingles").alias("shingles")))
     side = lambda name: needed.select(F.col("set_id").alias(name), F.col("shingles").alias(f"s_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "s_a", "s_b").mapInArrow(
-        run, "a long, b long")
+        freeing(run), "a long, b long")
 
 
 def _set_components(sets: DataFrame, boundary: int, percent: int) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loopwise.llm.tables import corpus_table
+from loopwise.llm.tables import corpus_table, freeing
 
 UNKNOWN = "und"
 # About this many documents of each language, chosen by a hash, fit the model.
@@ -180,7 +180,7 @@ def fit_languages(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> Langua
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(list(grams), pa.string()),
                                               pa.array(list(grams.values()), pa.int64())], names=["lang", "gram", "n"])
 
-    counts = (sample.select("lang", "text").mapInArrow(run, "lang string, gram string, n long")
+    counts = (sample.select("lang", "text").mapInArrow(freeing(run), "lang string, gram string, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
               .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")))
               .where(F.col("place") <= TRIGRAMS))
@@ -214,7 +214,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         shared.value.forget()
 
     schema = kept.select("*", *[F.lit(None).cast(t).alias(n) for n, t in (x.split(" ", 1) for x in re.split(r", (?=lang_)", new))]).schema
-    return kept.mapInArrow(run, schema)
+    return kept.mapInArrow(freeing(run), schema)
 
 
 def is_held_out(key: str = "doc_id") -> Column:

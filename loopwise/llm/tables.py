@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from loopwise.session import new_run_dir
@@ -21,6 +25,22 @@ def free_name(table: DataFrame, name: str) -> str:
     return name
 
 
+def freeing(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``run`` for ``mapInArrow``, giving memory back to the system at the end of each task.
+
+    Python workers live on from task to task beside Spark's own memory, and
+    would otherwise keep the most that any task needed.
+    """
+    def task(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it.
+        if trim:
+            trim(0)
+
+    return task
+
+
 # Rows of texts and sets are wide, so Python steps take them in batches of this size.
 BATCH_BYTES = "4m"
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
