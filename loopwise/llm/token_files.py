@@ -172,9 +172,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                 pa.array([p[0] for p in packed], pa.binary()), pa.array([p[1] for p in packed], pa.binary()),
             ], names=["doc_id", "n_tokens", "control", "data"])
 
+    # A range partitioning would pack all documents once more to sample their ids; these bounds come from the ids alone.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / parts for i in range(parts)]
+    bounds = sorted(set(tokens.agg(F.percentile_approx("doc_id", shares)).first()[0] or [0]))
+    part = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda bound: bound < F.col("doc_id")))
     (tokens.mapInArrow(run, "doc_id long, n_tokens long, control binary, data binary")
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .withColumn("part", F.spark_partition_id()).write.parquet(f"{folder}/tokens"))
+     .withColumn("part", part).repartitionById(parts, "part").sortWithinPartitions("part", "doc_id").write.parquet(f"{folder}/tokens"))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
