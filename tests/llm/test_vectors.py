@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from loopwise.llm.nearest import embedding_neighbours, nearest_neighbours
-from loopwise.llm.topk import embedding_top_scores, top_inner_products
+from loopwise.llm.topk import approximations, embedding_top_scores, possible_matches, top_inner_products
 
 SCHEMA = "vec_id long, embedding array<float>, rank string, score string"
 
@@ -52,6 +52,25 @@ def test_top_scores_are_exact(spark):
     assert top_inner_products(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_top_scores_where_cells_are_coarse(spark):
+    rows = made_up_vectors()
+    table = spark.createDataFrame(rows, SCHEMA)
+    got = sorted(map(tuple, top_inner_products(table, F.col("vec_id") % 20 == 0, 5, 100_000).collect()))
+    assert got == brute_scores(rows, 20, 5, 100_000)
+
+
+def test_few_exact_vectors_are_read(spark):
+    rng = np.random.default_rng(2)
+    vectors = np.floor(100_000 * rng.normal(size=(6000, 16)))
+    rows = [(i, i, v.tolist()) for i, v in enumerate(vectors)]
+    exact = spark.createDataFrame(rows, "row long, vec_id long, vector array<double>")
+    queries = exact.where("vec_id < 100").select("vec_id", "vector")
+    read = possible_matches(approximations(exact), queries, 20).collect()
+    products = vectors[:100] @ vectors.T
+    assert all(r.low <= products[r.query_id, r.row] <= r.high for r in read)
+    assert 20 * 100 <= len(read) < 40 * 100
+
+
 def test_stored_embeddings(spark, small_root):
     rows = [tuple(r) for r in spark.read.parquet(os.path.join(small_root, "embeddings.parquet")).collect()]
     assert sorted(map(tuple, embedding_top_scores(spark, small_root).collect())) == brute_scores(rows, 20, 20)
