@@ -8,28 +8,49 @@ place are not seen, as with any id-incrementing copier.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from loopwise.sinks import store
 
 
+# Rows of one id range, read through one connection.
+RANGE_ROWS = 1_000_000
+# Connections that a copy opens at most.
+CONNECTIONS = 16
+
+
+def _reader(spark: SparkSession, url: str, table: str, options: dict[str, str] | None) -> DataFrameReader:
+    return spark.read.format("jdbc").options(**(options or {})).option("url", url).option("dbtable", table)
+
+
+def new_ids(spark: SparkSession, url: str, table: str, id_col: str = "ID", after: int | None = None,
+            options: dict[str, str] | None = None) -> tuple[int, int] | None:
+    """The least and greatest id above ``after``, found by the database, or None without such rows."""
+    above = "" if after is None else f" WHERE {id_col} > {after}"
+    low, high = _reader(spark, url, f"(SELECT MIN({id_col}) AS low_id, MAX({id_col}) AS high_id FROM {table}{above}) ids",
+                        options).load().first()
+    return None if high is None else (int(low), int(high))
+
+
 def read_incrementing(spark: SparkSession, url: str, table: str, id_col: str = "ID",
                       after: int | None = None, options: dict[str, str] | None = None,
-                      num_partitions: int | None = None, upper: int | None = None) -> DataFrame:
+                      ids: tuple[int, int] | None = None, connections: int = CONNECTIONS) -> DataFrame:
     """Rows of ``table`` with ``id_col`` above ``after`` (all when None).
 
-    With ``num_partitions`` and ``upper`` the read is split into id ranges
-    read in parallel; the id filter is pushed down either way.
+    With ``ids``, the least and greatest id to read, they come as id ranges
+    through several connections at once, and rows added later are left for the
+    next read.  The id filters are pushed down to the database.
     """
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    if num_partitions and upper is not None:
-        reader = (reader.option("partitionColumn", id_col).option("lowerBound", str(after or 0))
-                  .option("upperBound", str(upper)).option("numPartitions", str(num_partitions)))
-    rows = reader.load()
-    return rows if after is None else rows.where(F.col(id_col) > F.lit(after))
+    if ids is None:
+        rows = _reader(spark, url, table, options).load()
+        return rows if after is None else rows.where(F.col(id_col) > F.lit(after))
+    low, high = ids
+    ranges = min(connections, (high - low) // RANGE_ROWS + 1)
+    reader = _reader(spark, url, table, options)
+    if ranges > 1:
+        reader = reader.options(partitionColumn=id_col, lowerBound=low, upperBound=high + 1, numPartitions=ranges)
+    return reader.load().where(F.col(id_col).between(low, high))
 
 
 def last_mark(spark: SparkSession, mark_folder: str) -> int | None:
@@ -42,9 +63,13 @@ def last_mark(spark: SparkSession, mark_folder: str) -> int | None:
 
 
 def copy_increment(spark: SparkSession, url: str, table: str, topic: str, mark_folder: str,
-                   id_col: str = "ID", options: dict[str, str] | None = None) -> int:
+                   id_col: str = "ID", options: dict[str, str] | None = None,
+                   connections: int = CONNECTIONS) -> int:
     """Copy the rows above the saved mark into ``topic`` and advance the mark.
 
+    The greatest id is fixed first, and the rows up to it are read in parallel;
+    rows that are added meanwhile follow in the next run.
+
     The run number is the next batch of the mark table, so a run that failed
     before saving its mark is simply repeated (its topic batch is replaced).
     Returns the number of rows copied.
@@ -52,10 +77,9 @@ def copy_increment(spark: SparkSession, url: str, table: str, topic: str, mark_f
     after = last_mark(spark, mark_folder)
     done = store.committed_ids(spark, mark_folder)
     run = max(done) + 1 if done else 0
-    rows = read_incrementing(spark, url, table, id_col, after, options)
-    store.write_batch(rows, topic, run)
-    copied = store.read_committed(spark, topic).where(F.col("batch_id") == run)
-    top = copied.agg(F.max(id_col)).first()[0]
-    store.write_batch(spark.createDataFrame([(top if top is not None else after,)], "next_after bigint"),
-                      mark_folder, run)
-    return copied.count()
+    ids = new_ids(spark, url, table, id_col, after, options)
+    if ids is None:
+        return 0
+    store.write_batch(read_incrementing(spark, url, table, id_col, after, options, ids, connections), topic, run)
+    store.write_batch(spark.createDataFrame([(ids[1],)], "next_after bigint"), mark_folder, run)
+    return store.read_committed(spark, topic).where(F.col("batch_id") == run).count()
