@@ -183,16 +183,30 @@ def decode_body(body: bytes, schema_text: str) -> dict | None:
         return None
 
 
+def _fits(value, kind: T.DataType) -> bool:
+    """Whether a decoded value can stand in a column of this type."""
+    if isinstance(kind, T.StringType):
+        return value is None or isinstance(value, str)
+    if isinstance(kind, T.DoubleType):
+        return value is None or type(value) in (int, float)
+    bits = 31 if isinstance(kind, T.IntegerType) else 63
+    return value is None or type(value) is int and -(2 ** bits) <= value < 2 ** bits
+
+
 @F.pandas_udf(DECODED_TYPE)
 def decode_bodies(bodies: pd.Series, schema_texts: pd.Series) -> pd.DataFrame:
-    """Arrow-batched decoding of record bodies (null body or schema: null result)."""
+    """Arrow-batched decoding of record bodies (null body or schema: null result).
+
+    A record whose schema gives a field another type than its column, and whose
+    value doesn't fit there, is not ok.
+    """
     rows = []
     for body, text in zip(bodies, schema_texts):
         if body is None or text is None:
             rows.append({"ok": None})
             continue
         rec = decode_body(bytes(body), text)
-        if rec is None:
+        if rec is None or not all(_fits(rec.get(name), kind) for name, kind in DECODED_FIELDS.items()):
             rows.append({"ok": False})
         else:
             row = {"ok": True}

@@ -80,6 +80,18 @@ def test_frame_reasons(spark):
     assert usage[("traffic", 1)] == 4 and usage[("traffic", None)] == 2
 
 
+def test_values_that_no_column_holds_are_bad_bodies(spark):
+    wide = '{"type": "record", "name": "Wide", "fields": [{"name": "headway", "type": ["long", "string"]}]}'
+    # Bodies made up for the test: 16, 2**31 - 1, 2**31 and the text "16".
+    bodies = {1: "0020", 2: "00feffffff0f", 3: "008080808010", 4: "02043136"}
+    df = spark.createDataFrame([("traffic", 0, o, "A", bytes.fromhex("0000000009" + b), None) for o, b in bodies.items()],
+                               "topic string, log_partition int, record_offset bigint, record_key string, value binary, ts timestamp")
+    reg = spark.createDataFrame([(9, "traffic-value", 1, wide)], REGISTRY_SCHEMA)
+    assert {r["record_offset"]: r["headway"] for r in interchange.avro_decode(df, reg).collect()} == {1: 16, 2: 2 ** 31 - 1}
+    assert {(r["record_offset"], r["reason"]) for r in interchange.frame_quarantine(df, reg).collect()} == {
+        (3, "bad_body"), (4, "bad_body")}
+
+
 def test_dumped_frames_decode_or_are_quarantined_once(spark, small_root):
     from loopwise.plans import interchange as jobs
     frames = jobs.frames(spark, small_root).dropDuplicates(["topic", "log_partition", "record_offset"]).count()
