@@ -99,6 +99,14 @@ def key_and_stamp(detections: DataFrame, key_col: str = "collector", time_col: s
     )
 
 
+def identified_lines(checked: DataFrame) -> DataFrame:
+    """Parsed lines of text captures, whose only identity is their text: ``line_digest`` stands for it,
+    and ``ts`` is the payload's receive time."""
+    received = F.when(F.col("rcvTime").rlike(r"\A[0-9]{1,14}\z"), F.col("rcvTime").try_cast("bigint"))
+    return checked.select("collector", "seqnum", F.timestamp_millis(received).alias("ts"), "headway", "gap", "length",
+                          "swiss10Class", F.sha2("line", 256).alias("line_digest"), "reason")
+
+
 def merge_feeds(*feeds: DataFrame) -> DataFrame:
     """Union of per-collector detection feeds by column name; duplicates are kept."""
     return reduce(lambda a, b: a.unionByName(b), feeds)

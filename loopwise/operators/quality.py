@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loopwise.functions.timekeys import MINUTE_MS, epoch_ms, floor_to, utc_hour_start
+from loopwise.functions.timekeys import DAY_MS, HOUR_MS, MINUTE_MS, epoch_ms, floor_to, utc_date, utc_hour_start
 from loopwise.operators.ingest import (
     accepted_lines,
     distinct_positions,
@@ -14,12 +16,14 @@ from loopwise.operators.ingest import (
     with_feed_checks,
 )
 from loopwise.operators.ordered import order_bucket, previous_value
-from loopwise.schemas import FEED_POSITION, PASSENGER_CAR
+from loopwise.schemas import FEED_POSITION, PASSENGER_CAR, RECORD_POSITION
 
 # Milliseconds of feed time per bucket when consecutive times are compared in pieces.
 FEED_TIME_BUCKET_MS = 60_000
 # Sequence numbers per bucket when consecutive numbers are compared in pieces.
 SEQNUM_BUCKET = 1 << 14
+# Offsets per bucket when records are matched with the files that delivered them.
+DELIVERY_BUCKET = 1 << 16
 
 
 def accepted_detections(spark: SparkSession, lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -164,3 +168,54 @@ def minute_series(spark: SparkSession, lines: DataFrame) -> DataFrame:
         "collector", "minute", "n",
         F.explode(F.sequence("minute", "last_missing", F.lit(MINUTE_MS).cast("bigint"))).alias("minute_start_ms"))
     return filled.select("collector", "minute_start_ms", F.when(F.col("minute") == F.col("minute_start_ms"), F.col("n")).alias("n"))
+
+
+def change_from_day_before(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Accepted detections per collector and UTC day against the day before, over the
+    hours in which the collector delivered any line on both days.
+
+    Hours are counted once and then stand on both sides: for their own day, and
+    as the day before of the next.  A day without such an hour gives no row.
+    """
+    hours = heartbeat_liveness(spark, lines)
+    nothing = F.lit(None).cast("bigint")
+    next_day = F.timestamp_millis(epoch_ms("hour_start") + F.lit(DAY_MS))
+    sides = hours.select("collector", F.inline(F.array(
+        F.struct(F.col("hour_start").alias("hour"), F.col("detections").alias("now"), nothing.alias("before")),
+        F.struct(next_day.alias("hour"), nothing.alias("now"), F.col("detections").alias("before")))))
+    pairs = sides.groupBy("collector", "hour").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    days = pairs.where("now IS NOT NULL AND before IS NOT NULL").groupBy("collector", utc_date("hour").alias("day")).agg(
+        F.count(F.lit(1)).cast("int").alias("comparable_hours"),
+        F.sum("now").alias("vehicles"), F.sum("before").alias("vehicles_before"))
+    return days.withColumn("change", F.try_divide("vehicles", "vehicles_before") - 1)
+
+
+def hourly_completeness(records: DataFrame, deliveries: DataFrame, delays: Sequence[int]) -> DataFrame:
+    """Share of each UTC hour's records that had arrived ``delays`` minutes after its end.
+
+    ``deliveries`` are the files that brought the records, as offset ranges with
+    an arrival time; a record arrives with the earliest file that holds it.
+    Ranges are cut at bucket borders and equal pieces merged first, so records
+    meet only the files of their own bucket, and a long log partition is shared
+    out over many tasks.
+    """
+    low = F.col("bucket") * DELIVERY_BUCKET
+    pieces = deliveries.where("first_offset <= last_offset").select("*", F.explode(F.sequence(
+        order_bucket(F.col("first_offset"), DELIVERY_BUCKET), order_bucket(F.col("last_offset"), DELIVERY_BUCKET))).alias("bucket"))
+    pieces = pieces.groupBy(
+        F.col("log_partition").alias("of_partition"), F.col("bucket").alias("of_bucket"),
+        F.greatest("first_offset", low).alias("low"), F.least("last_offset", low + DELIVERY_BUCKET - 1).alias("high"),
+    ).agg(F.min("arrived_at").alias("arrived_at"))
+    placed = records.select(*RECORD_POSITION, utc_hour_start("ts").alias("hour_start"))
+    brought = placed.join(
+        pieces, (F.col("log_partition") == F.col("of_partition"))
+        & (order_bucket(F.col("record_offset"), DELIVERY_BUCKET) == F.col("of_bucket"))
+        & F.col("record_offset").between(F.col("low"), F.col("high")), "left")
+    arrivals = brought.groupBy(*RECORD_POSITION, "hour_start").agg(epoch_ms(F.min("arrived_at")).alias("arrived_ms"))
+    waited = F.col("arrived_ms") - epoch_ms("hour_start") - HOUR_MS
+    hours = arrivals.groupBy("hour_start").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.array(*[F.struct(F.lit(d).alias("delay_minutes"), F.count_if(waited <= d * MINUTE_MS).alias("arrived")) for d in delays])
+        .alias("after"))
+    return hours.select("hour_start", "records", F.inline("after")).select(
+        "hour_start", "delay_minutes", "records", "arrived", (F.col("arrived") / F.col("records")).alias("share"))

@@ -156,3 +156,12 @@ def minute_count_final(records: DataFrame, size_ms: int = MINUTE_MS, grace_ms: i
         "collector", "window_start_ms", "window_end_ms", "n",
         count_message(F.col("n"), F.col("window_start_ms"), F.col("window_end_ms"), F.col("collector")).alias("message"),
     )
+
+
+def complete_counts(records: DataFrame, size_ms: int = MINUTE_MS, grace_ms: int = GRACE_MS) -> DataFrame:
+    """Passenger cars per collector and closed minute: ``n`` counts all records, ``in_time`` those that were not late."""
+    pw = records.where(F.col("swiss10Class") == PASSENGER_CAR)
+    timed = with_stream_time(with_window(pw, size_ms=size_ms), copy_flag="_is_copy").where(~F.col("_is_copy"))
+    counts = timed.groupBy("collector", "window_start_ms", "window_end_ms").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(~is_late(grace_ms)).alias("in_time"))
+    return closed_windows(counts, max_time_ms(pw), grace_ms)

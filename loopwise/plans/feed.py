@@ -59,10 +59,7 @@ def ingest_text_captures(spark: SparkSession, folder: str, target: str) -> DataF
     reject counts per run are stored at ``<target>_rejects``.
     """
     accepted, rejects = _accepted_and_rejects(spark, read_text_captures(spark, folder).select("collector", "line"))
-    received = F.when(F.col("rcvTime").rlike(r"\A[0-9]{1,14}\z"), F.col("rcvTime").try_cast("bigint"))
-    found = accepted.select("collector", "seqnum", F.timestamp_millis(received).alias("ts"), "headway", "gap", "length",
-                            "swiss10Class", F.sha2("line", 256).alias("line_digest"))
-    found = found.dropDuplicates(["collector", "line_digest"])
+    found = ingest.identified_lines(accepted).drop("reason").dropDuplicates(["collector", "line_digest"])
     done = store.committed_ids(spark, target)
     if done:
         known = store.read_committed(spark, target).select(F.col("collector").alias("known"), "line_digest")
@@ -196,3 +193,8 @@ def clock_skew_stats(spark: SparkSession, root: str) -> DataFrame:
 def direction_split(spark: SparkSession, root: str) -> DataFrame:
     """Accepted detections per collector and direction."""
     return quality.direction_split(spark, feed(spark, root))
+
+
+def traffic_change_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's traffic against the day before, over the hours it delivered on both days."""
+    return quality.change_from_day_before(spark, feed(spark, root))

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loopwise.functions.messages import count_message
 from loopwise.operators import averages, dedup, quality, routing, stats, windows
 from loopwise.schemas import PASSENGER_CAR, PASSENGER_CAR_TOPIC, RECORD_COLUMNS, RECORD_POSITION
 from loopwise.session import new_run_dir
@@ -102,6 +107,36 @@ def minute_count_final(spark: SparkSession, root: str, topics: str | None = None
     return store.read_committed(spark, counts).drop("batch_id")
 
 
+def minute_count_corrections(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Corrected messages for the minutes whose late records the published count left out.
+
+    The minute-count topic under ``target`` (a new folder by default) gets the
+    final count of every closed minute that it lacks and, where late records
+    make a difference, the full count after it.  A second run on the same target
+    publishes only what the log has changed since.  Returned is the latest
+    correction of each minute, with the count published before it.
+    """
+    topic = (target or new_run_dir(spark, "minute_count_corrections")) + "/traffic-SWISS10_PW-minute-count"
+    key = ["collector", "window_start_ms"]
+    run = max(store.committed_ids(spark, topic), default=-1) + 1
+    counts = windows.complete_counts(records(spark, root))
+    if run:
+        known = store.latest_rows(store.read_committed(spark, topic), key, [F.col("published_n").isNotNull()])
+        counts = counts.join(known.select(*key, F.col("n").alias("known_n")), key, "left")
+    else:
+        counts = counts.withColumn("known_n", F.lit(None).cast("bigint"))
+    published = F.coalesce("known_n", "in_time")
+    messages = counts.select(*key, "window_end_ms", F.inline(F.filter(F.array(
+        F.struct(F.col("in_time").alias("n"), F.lit(None).cast("bigint").alias("published_n"),
+                 (F.col("known_n").isNull() & (F.col("in_time") > 0)).alias("is_new")),
+        F.struct("n", published.alias("published_n"), (F.col("n") != published).alias("is_new")),
+    ), lambda m: m["is_new"]))).drop("is_new")
+    message = count_message(F.col("n"), F.col("window_start_ms"), F.col("window_end_ms"), F.col("collector"))
+    store.write_batch(messages.withColumn("message", message), topic, run)
+    corrections = store.read_committed(spark, topic).where(F.col("published_n").isNotNull())
+    return store.latest_rows(corrections, key, []).select(*key, "published_n", "n", "message")
+
+
 def tumbling_count(spark: SparkSession, root: str, size_ms: int = 60_000) -> DataFrame:
     """Passenger-car records per collector in epoch-aligned windows, none dropped."""
     return windows.tumbling_count(passenger_cars(spark, root), size_ms=size_ms)
@@ -149,6 +184,11 @@ def five_minute_flow(spark: SparkSession, root: str) -> DataFrame:
     return stats.interval_flow(log(spark, root), 300_000)
 
 
+def hourly_completeness(spark: SparkSession, root: str, delays: Sequence[int] = (5, 15, 60, 240, 1440)) -> DataFrame:
+    """How complete each hour's records are some minutes after its end."""
+    return quality.hourly_completeness(records(spark, root), read_table(spark, root, "record_segments"), delays)
+
+
 # Averages -------------------------------------------------------------------
 
 def keyed_averages(spark: SparkSession, root: str) -> DataFrame:
@@ -266,15 +306,37 @@ def log_append(spark: SparkSession, root: str, batches: int = 3) -> DataFrame:
     return store.read_committed(spark, target).drop("batch_id").select(*RECORD_COLUMNS)
 
 
-def unseen_records(recs: DataFrame, saved: DataFrame | None) -> DataFrame:
-    """Log records above the saved offset of their log partition (all records of
-    partitions without one, or when nothing is saved)."""
-    fresh = dedup.log_records(recs)
-    if saved is None:
-        return fresh
-    marks = F.broadcast(saved.select("log_partition", F.col("record_offset").alias("_saved")))
-    joined = fresh.join(marks, "log_partition", "left")
-    return joined.where(F.col("_saved").isNull() | (F.col("record_offset") > F.col("_saved"))).drop("_saved")
+# Folders of a stored log: one per log partition and range of offsets.
+PARTITION_FOLDER, RANGE_FOLDER = "partition_folder", "range_folder"
+OFFSET_RANGE = 1 << 20
+
+
+def _in_offset_ranges(recs: DataFrame) -> DataFrame:
+    """Records ready to be written by partition and range, in offset order."""
+    order = [PARTITION_FOLDER, RANGE_FOLDER, "record_offset"]
+    placed = recs.withColumns({PARTITION_FOLDER: F.col("log_partition"),
+                               RANGE_FOLDER: F.floor(F.col("record_offset") / OFFSET_RANGE)})
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def append_to_log(spark: SparkSession, root: str, log_folder: str) -> None:
+    """Append the records that ``log_folder`` lacks, laid out by log partition and offset range."""
+    source = records(spark, root)
+    store.append_unseen(source.select(*RECORD_COLUMNS), log_folder, RECORD_POSITION, span=source,
+                        partition_by=[PARTITION_FOLDER, RANGE_FOLDER], arrange=_in_offset_ranges)
+
+
+def records_after(stored: DataFrame, saved: dict[int, int]) -> DataFrame:
+    """Records of a stored log above the saved offset of their log partition (all records of partitions without one).
+
+    Folders of offset ranges that lie below it are not read.
+    """
+    if not saved:
+        return stored
+    folder, place = F.col(PARTITION_FOLDER), F.col(RANGE_FOLDER)
+    ranges = [(folder == p) & (place >= offset // OFFSET_RANGE) for p, offset in saved.items()]
+    seen = [(F.col("log_partition") == p) & (F.col("record_offset") <= offset) for p, offset in saved.items()]
+    return stored.where(reduce(or_, ranges, ~folder.isin(list(saved)))).where(~reduce(or_, seen))
 
 
 def save_position(processed: DataFrame, folder: str, run_id: int) -> None:
@@ -283,27 +345,31 @@ def save_position(processed: DataFrame, folder: str, run_id: int) -> None:
     store.write_batch(pos, folder, run_id)
 
 
-def saved_position(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The latest saved position per log partition, or None before the first run."""
-    if not store.path_exists(spark, folder):
-        return None
-    return store.latest_rows(store.read_committed(spark, folder), ["log_partition"], [])
+def saved_position(spark: SparkSession, folder: str) -> dict[int, int]:
+    """The latest saved offset of each log partition; empty before the first run."""
+    if not store.committed_ids(spark, folder):
+        return {}
+    latest = store.latest_rows(store.read_committed(spark, folder), ["log_partition"], [])
+    return {row["log_partition"]: row["record_offset"] for row in latest.collect()}
 
 
-def resume_scan(spark: SparkSession, root: str, consumer_folder: str | None = None) -> DataFrame:
+def resume_scan(spark: SparkSession, root: str, consumer_folder: str | None = None, log_folder: str | None = None) -> DataFrame:
     """Records this consumer has not yet seen; its position is saved after the read.
 
     On the first run (no saved position) every record is returned; later runs
-    with the same ``consumer_folder`` return only records above the saved offsets.
+    with the same ``consumer_folder`` return only records above the saved offsets
+    and skip the files below them.  ``log_folder`` is a log that ``append_to_log``
+    fills; without one, the consumer keeps its own and first adds what is new.
     """
     consumer = consumer_folder or new_run_dir(spark, "resume_scan")
+    if log_folder is None:
+        log_folder = f"{consumer}/log"
+        append_to_log(spark, root, log_folder)
     folder = f"{consumer}/position"
-    saved = saved_position(spark, folder)
-    done = store.committed_ids(spark, folder)
-    run_id = max(done) + 1 if done else 0
+    run_id = max(store.committed_ids(spark, folder), default=-1) + 1
     target = f"{consumer}/output/run={run_id}"
-    unseen = unseen_records(records(spark, root), saved).select(*RECORD_COLUMNS)
-    unseen.write.mode("overwrite").parquet(target)
+    unseen = records_after(store.read_committed(spark, log_folder), saved_position(spark, folder))
+    unseen.select(*RECORD_COLUMNS).write.mode("overwrite").parquet(target)
     out = spark.read.parquet(target)
     save_position(out, folder, run_id)
     return out

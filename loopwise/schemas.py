@@ -91,12 +91,22 @@ SCHEMA_VERSIONS = T.StructType([
     T.StructField("schema_text", T.StringType()),
 ])
 
+# Files that delivered the records of a range of offsets, both ends included.
+RECORD_SEGMENTS = T.StructType([
+    T.StructField("segment_id", T.LongType()),
+    T.StructField("log_partition", T.IntegerType()),
+    T.StructField("first_offset", T.LongType()),
+    T.StructField("last_offset", T.LongType()),
+    T.StructField("arrived_at", T.TimestampType()),
+])
+
 TABLE_SCHEMAS = {
     "feed_lines": FEED_LINES,
     "traffic_records": TRAFFIC_RECORDS,
     "avro_frames": AVRO_FRAMES,
     "class_rows": CLASS_ROWS,
     "schema_versions": SCHEMA_VERSIONS,
+    "record_segments": RECORD_SEGMENTS,
 }
 
 # Position columns that identify one log record; rows equal in them are copies.

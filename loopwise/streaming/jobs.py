@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from loopwise.functions.feedjson import with_feed_parse
+from loopwise.functions.feedjson import REJECT_REASONS, with_feed_parse
 from loopwise.functions.messages import count_message
 from loopwise.operators import windows
 from loopwise.operators.averages import MEASURES, keyed_averages
 from loopwise.operators.dedup import log_records
+from loopwise.operators.ingest import drop_heartbeats, identified_lines
 from loopwise.schemas import (
     DETECTION_COLUMNS,
     FEED_LINES,
@@ -89,6 +90,35 @@ def feed_ingest_stream(spark: SparkSession, source: str | DataFrame, target: str
     return _run(lines, handle, checkpoint, "feed_ingest", every)
 
 
+def text_capture_stream(spark: SparkSession, folder: str, target: str, checkpoint: str, remember: str = "24 hours",
+                        max_files_per_trigger: int | None = None, every: str | None = None) -> StreamingQuery:
+    """Ingest text captures as they are delivered to ``folder`` (``collector=<id>/`` of NDJSON files).
+
+    Equal lines of a collector are one detection, however often and in whatever
+    files they are delivered.  Spark's state holds a digest of each line for
+    ``remember`` after its first arrival; a copy that comes later may count
+    again.  ``target_rejects`` gets the number of invalid lines of each batch by reason.
+    """
+    reader = spark.readStream.schema("value string, collector string").option("basePath", folder)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = reader.text(folder).select("collector", F.col("value").alias("line"))
+    # Only digests and typed fields reach the state, not the lines.
+    found = seen_once(identified_lines(with_feed_parse(spark, drop_heartbeats(lines))), ["collector", "line_digest"], remember)
+    reasons = [r for r in REJECT_REASONS if r not in ("null", "heartbeat")]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # Counted on the way to the table, so that the batch runs once.
+        rejects = Observation()
+        seen = batch.observe(rejects, *[F.count_if(F.col("reason") == r).alias(r) for r in reasons])
+        store.write_batch(
+            seen.where(F.col("reason").isNull()).drop("reason", "line_digest"), target, batch_id,
+            before_commit=lambda: store.write_batch(
+                spark.createDataFrame(list(rejects.get.items()), "reason string, n bigint"), f"{target}_rejects", batch_id))
+
+    return _run(found, handle, checkpoint, "text_captures", every)
+
+
 # Minute counts ---------------------------------------------------------------
 
 # One state table per minute-count stream: a row per log partition (its clock and

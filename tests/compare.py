@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ["feed_lines", "traffic_records", "avro_frames", "class_rows", "schema_versions"]
+TABLES = ["feed_lines", "traffic_records", "avro_frames", "class_rows", "schema_versions", "record_segments"]
 
 
 def _norm(value):

@@ -67,3 +67,32 @@ def test_average_batches_read_only_new_records(spark):
     expected = keyed_averages(cars)
     assert spark_rows(table.select(*expected.columns)) == spark_rows(expected)
     assert table.agg(F.sum("n")).first()[0] == 40
+
+
+def test_corrections_are_published_once(spark):
+    root = new_run_dir(spark, "corrections")
+    at = lambda s: T0 + dt.timedelta(seconds=s)
+    car = lambda offset, s, name="M1": (offset, 0, name, at(s), 1, 1, 450, "SWISS10_PW")
+    # Offsets 3 and 4 come after their minutes have closed; M2 has no other record in its minute.
+    log = [car(0, 5), car(1, 10), car(2, 130), car(3, 20), car(4, 30, "M2"), car(5, 140)]
+    start = int(T0.timestamp()) * 1000
+    for rows, known in ((log, {("M1", 2, 3), ("M2", 0, 1)}), (log, {("M1", 2, 3), ("M2", 0, 1)}),
+                        (log + [car(6, 40), car(7, 300)], {("M1", 3, 4), ("M2", 0, 1)})):
+        _write(spark, rows, TRAFFIC_RECORDS, root, "traffic_records")
+        got = records.minute_count_corrections(spark, root, f"{root}/out").collect()
+        assert {(r.collector, r.published_n, r.n) for r in got} == known and {r.window_start_ms for r in got} == {start}
+    topic = store.read_committed(spark, f"{root}/out/traffic-SWISS10_PW-minute-count")
+    # Two counts in time, three corrections; the second run published nothing.
+    assert [r["count"] for r in topic.groupBy("batch_id").count().orderBy("batch_id").collect()] == [3, 2]
+
+
+def test_change_compares_hours_delivered_on_both_days(spark):
+    root = new_run_dir(spark, "day_change")
+    when = lambda day, hour: T0 + dt.timedelta(days=day, hours=hour)
+    said = [(0, 1, _line(1)), (0, 1, _line(2)), (0, 2, _line(3)), (0, 3, None), (1, 1, _line(4)), (1, 3, _line(5)),
+            (1, 4, _line(6)), (2, 3, "no json"), (3, 9, _line(7))]
+    rows = [(i, 0, "M1", when(day, hour), line) for i, (day, hour, line) in enumerate(said)]
+    _write(spark, rows + rows[:2], FEED_LINES, root, "feed_lines")
+    got = {(r.day.day, r.comparable_hours, r.vehicles, r.vehicles_before, r.change)
+           for r in feed.traffic_change_daily(spark, root).collect()}
+    assert got == {(2, 2, 2, 2, 0.0), (3, 1, 0, 1, -1.0)}

@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from loopwise.plans import records
+from loopwise.schemas import TRAFFIC_RECORDS
 from loopwise.session import work_dir
 from loopwise.sinks import store
 from loopwise.streaming import jobs
@@ -63,6 +64,32 @@ def test_resume_scan_returns_only_new_records(spark, small_root):
     assert records.resume_scan(spark, small_root, consumer).count() == 0
 
 
+def test_resuming_skips_files_of_ranges_already_read(spark):
+    root = _folder(spark, "growing_log")
+    ranges = records.OFFSET_RANGE
+    when = dt.datetime(2026, 6, 1)
+    rows = [(r * ranges + i, p, "M1", when, i, i, 450, "SWISS10_PW") for r in range(3) for p in (0, 1) for i in range(20)]
+
+    def deliver(part):
+        spark.createDataFrame(part, TRAFFIC_RECORDS).write.mode("overwrite").parquet(f"{root}/traffic_records.parquet")
+        records.append_to_log(spark, root, f"{root}/log")
+        got = records.resume_scan(spark, root, f"{root}/consumer", f"{root}/log")
+        return sorted((r.record_offset, r.log_partition) for r in got.collect())
+
+    old = [r for r in rows if r[0] < 2 * ranges]
+    assert deliver(old + old[:9]) == sorted(r[:2] for r in old)
+    saved = records.saved_position(spark, f"{root}/consumer/position")
+    assert saved == {0: ranges + 19, 1: ranges + 19}
+    assert deliver(rows) == sorted(r[:2] for r in rows if r[0] >= 2 * ranges)
+
+    new = records.records_after(store.read_committed(spark, f"{root}/log"), saved)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert f"{records.RANGE_FOLDER}#" in plan.split("PartitionFilters: [", 1)[1].split("PushedFilters", 1)[0]
+    assert deliver(rows) == []
+
+
 def _stage(df, landing, part_of):
     df.where(part_of).coalesce(1).write.mode("overwrite").parquet(f"{landing}/seg_{uuid.uuid4().hex[:6]}")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from loopwise.plans.feed import ingest_text_captures
 from loopwise.sinks import store
 from loopwise.sources.feed import read_text_captures
+from loopwise.streaming.jobs import text_capture_stream
 from tests.compare import spark_rows
 from tests.feed_reference import read_line
 
@@ -41,3 +43,30 @@ def test_station_ids_keep_leading_zeros(spark, tmp_path):
     (folder / "a.ndjson").write_text('{"alive": 1}\nnot json\n')
     assert spark_rows(read_text_captures(spark, str(folder.parent)).select("collector").distinct()) == {("0418",): 1}
     assert ingest_text_captures(spark, str(folder.parent), str(tmp_path / "out")).count() == 0
+
+
+def test_captures_delivered_again_add_nothing_to_the_stream(spark, small_root, tmp_path):
+    feed = spark.read.parquet(f"{small_root}/feed_lines.parquet").where("line is not null").select("collector", "line")
+    folder, target = str(tmp_path / "captures"), str(tmp_path / "stream")
+    halves = feed.randomSplit([0.5, 0.5], seed=5)
+    for delivery in (halves[0], halves[0].union(halves[1].limit(50)), halves[1]):
+        delivery.repartition(2).write.mode("append").partitionBy("collector").text(folder)
+        query = text_capture_stream(spark, folder, target, str(tmp_path / "checkpoint"))
+    got = store.read_committed(spark, target).drop("batch_id")
+    assert spark_rows(got) == spark_rows(ingest_text_captures(spark, folder, str(tmp_path / "batch")))
+    # Each invalid line counts once, too.
+    invalid = {(c, line) for c, line in feed.collect() for line in [line] if read_line(line)[0] not in (None, "heartbeat")}
+    assert store.read_committed(spark, f"{target}_rejects").agg({"n": "sum"}).first()[0] == len(invalid) > 0
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] > 0
+
+
+def test_stream_forgets_lines_once_their_time_is_over(spark, tmp_path):
+    folder = tmp_path / "captures" / "collector=M1"
+    folder.mkdir(parents=True)
+    for i in range(4):
+        # Made up for the test.
+        (folder / f"{i}.ndjson").write_text(f'{{"headway":{i},"gap":1,"length":450,"swiss10Class":"SWISS10_PW"}}\n')
+        query = text_capture_stream(spark, str(folder.parent), str(tmp_path / "out"), str(tmp_path / "checkpoint"), "1 second")
+        time.sleep(1.2)
+    assert store.read_committed(spark, str(tmp_path / "out")).count() == 4
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < 4
