@@ -84,6 +84,18 @@ def test_roles_of_held_out_transcripts(spark):
     assert empty.turns("User: a")[0][1] == "a"
 
 
+def test_states_are_the_likeliest_of_all(spark):
+    model = chat.fit_roles(spark.createDataFrame(made_up_transcripts(50, 3), "id long, text string, states array<string>, turns string"))
+    places = range(len(chat.STATES))
+    for text in ("User: hi?\nhello\nand more\nQ: what?", "Mia: so\n\nTom: no\nwhy?", "\n\n \nAssistant:"):
+        lines = text.split("\n")
+        shown = [sum(model.shown[str(i)].get(f, model.unseen[str(i)]) for i, f in enumerate(features)) for features in chat.observed(lines)]
+        value = lambda path: (model.first[path[0]] + sum(s[x] for s, x in zip(shown, path))
+                              + sum(model.change[x, y] for x, y in zip(path, path[1:])))
+        found = [chat.STATES.index(state) for state in model.states(lines)]
+        assert np.isclose(value(found), max(map(value, product(places, repeat=len(lines)))))
+
+
 def test_number_signs_are_no_letters():
     model = languages.LanguageModel({("en", " a "): 5})
     assert all(model.label(text)[:2] == (languages.UNKNOWN, 0.0) for text in ("² ½", "①", "12 _", ""))
