@@ -12,6 +12,7 @@ import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,12 +43,15 @@ _STARTS = [start for start, _ in SCRIPTS]
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
+@cache
 def script_of(letter: str) -> str:
     return SCRIPTS[bisect_right(_STARTS, ord(letter)) - 1][1]
 
 
 def letter_runs(text: str) -> list[str]:
     """Runs of letters; signs such as \u00bd and \u2460 are none, though they match as such."""
+    if text.isalpha():
+        return [text]
     runs = _LETTERS.findall(text)
     if all(map(str.isalpha, runs)):
         return runs
@@ -76,7 +80,10 @@ class LanguageModel:
         self.scores = np.log(table / table.sum(0)) if place else table
         total = sum(written.values()) if written else 0
         # Scripts that only stray words of each language use are not learned.
-        self.out = {script: np.where(n >= 0.01 * total, 0.0, _OUT) for script, n in written.items() if (n >= 0.01 * total).any()}
+        out = {script: np.where(n >= 0.01 * total, 0.0, _OUT) for script, n in written.items() if (n >= 0.01 * total).any()}
+        # Rows after those of the trigrams rule out the languages that don't use a script.
+        self.script_row = {script: i for i, script in enumerate(out, len(self.scores))}
+        self.scores = np.concatenate([self.scores, *[row[None] for row in out.values()]])
         self.forget()
 
     def forget(self) -> None:
@@ -91,22 +98,25 @@ class LanguageModel:
             self.word_scores = np.concatenate([self.word_scores, np.zeros_like(self.word_scores)])
             self.letters = np.concatenate([self.letters, np.zeros_like(self.letters)])
             self.scored = np.concatenate([self.scored, np.zeros_like(self.scored)])
-        rows, cuts = [], []
+        row, unseen = self.row.get, len(self.row)
+        rows, scored, first, letters = [], [], [], []
         for i, word in enumerate(words, start):
             self.known[word] = i
-            self.letters[i], self.scored[i], self.word_scores[i] = 0, False, 0
-            for run in letter_runs(word):
-                self.letters[i] += len(run)
-                out = self.out.get(script_of(run[0]))
-                if out is not None:
-                    grams = trigrams(run.lower())
-                    cuts.append((i, len(rows)))
-                    rows += [self.row.get(gram, len(self.row)) for gram in grams]
-                    self.word_scores[i] += out
-                    self.scored[i] = True
-        if cuts:
-            at, first = np.array(cuts).T
-            np.add.at(self.word_scores, at, np.add.reduceat(self.scores[rows], first, axis=0).astype(np.float32))
+            runs, before = letter_runs(word), len(rows)
+            letters.append(sum(map(len, runs)))
+            for run in runs:
+                script = self.script_row.get(script_of(run[0]))
+                if script is not None:
+                    rows.append(script)
+                    rows += [row(gram, unseen) for gram in trigrams(run.lower())]
+            if len(rows) > before:
+                scored.append(i)
+                first.append(before)
+        end = start + len(words)
+        self.letters[start:end], self.scored[start:end], self.word_scores[start:end] = letters, False, 0
+        if rows:
+            self.scored[scored] = True
+            self.word_scores[scored] = np.add.reduceat(self.scores[rows], first, axis=0)
 
     def label(self, text: str) -> tuple[str, float, list[tuple[str, int, int]]]:
         """Main language, its share of the letters, and (language, first word, words) of each span."""
@@ -137,14 +147,16 @@ class LanguageModel:
             # Each stretch between the first and the last adds a change and gains no more than that costs, and the
             # first and last together don't gain the price of the change left, so one language is best throughout.
             return np.full(len(scores), main)
-        kept = np.zeros(scores.shape, bool)
-        came = np.zeros(len(scores), np.int64)
-        value = np.zeros(scores.shape[1])
-        for i, row in enumerate(scores):
-            came[i] = value.argmax()
-            changed = value[came[i]] - self.penalty * (i > 0)
-            kept[i] = value >= changed
-            value = np.maximum(value, changed) + row
+        # Best value of each language before each word and after the last.
+        values = np.zeros((len(scores) + 1, scores.shape[1]))
+        changed = 0.0
+        for value, row, after in zip(values, scores, values[1:]):
+            np.maximum(value, changed, out=after)
+            after += row
+            changed = after[after.argmax()] - self.penalty
+        came = values.argmax(1)
+        kept = values >= values.max(1, keepdims=True) - self.penalty
+        value = values[-1]
         path = np.zeros(len(scores), np.int64)
         now = int(value.argmax())
         for i in range(len(scores) - 1, -1, -1):
