@@ -8,10 +8,11 @@ from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loopwise.functions.messages import count_message
 from loopwise.operators import averages, dedup, quality, routing, stats, windows
-from loopwise.schemas import PASSENGER_CAR, PASSENGER_CAR_TOPIC, RECORD_COLUMNS, RECORD_POSITION
+from loopwise.schemas import PASSENGER_CAR, PASSENGER_CAR_TOPIC, RECORD_COLUMNS, RECORD_POSITION, TRAFFIC_RECORDS
 from loopwise.session import new_run_dir
 from loopwise.sinks import store
 from loopwise.sources.tables import read_table
@@ -309,6 +310,8 @@ def log_append(spark: SparkSession, root: str, batches: int = 3) -> DataFrame:
 # Folders of a stored log: one per log partition and range of offsets.
 PARTITION_FOLDER, RANGE_FOLDER = "partition_folder", "range_folder"
 OFFSET_RANGE = 1 << 20
+_STORED = T.StructType([*TRAFFIC_RECORDS, T.StructField("batch_id", T.LongType()),
+                        T.StructField(PARTITION_FOLDER, T.IntegerType()), T.StructField(RANGE_FOLDER, T.LongType())])
 
 
 def _in_offset_ranges(recs: DataFrame) -> DataFrame:
@@ -322,6 +325,8 @@ def _in_offset_ranges(recs: DataFrame) -> DataFrame:
 def append_to_log(spark: SparkSession, root: str, log_folder: str) -> None:
     """Append the records that ``log_folder`` lacks, laid out by log partition and offset range."""
     source = records(spark, root)
+    if source.isEmpty():
+        return
     store.append_unseen(source.select(*RECORD_COLUMNS), log_folder, RECORD_POSITION, span=source,
                         partition_by=[PARTITION_FOLDER, RANGE_FOLDER], arrange=_in_offset_ranges)
 
@@ -368,7 +373,7 @@ def resume_scan(spark: SparkSession, root: str, consumer_folder: str | None = No
     folder = f"{consumer}/position"
     run_id = max(store.committed_ids(spark, folder), default=-1) + 1
     target = f"{consumer}/output/run={run_id}"
-    unseen = records_after(store.read_committed(spark, log_folder), saved_position(spark, folder))
+    unseen = records_after(store.read_committed(spark, log_folder, _STORED), saved_position(spark, folder))
     unseen.select(*RECORD_COLUMNS).write.mode("overwrite").parquet(target)
     out = spark.read.parquet(target)
     save_position(out, folder, run_id)

@@ -77,6 +77,7 @@ def test_resuming_skips_files_of_ranges_already_read(spark):
         return sorted((r.record_offset, r.log_partition) for r in got.collect())
 
     old = [r for r in rows if r[0] < 2 * ranges]
+    assert deliver([]) == []
     assert deliver(old + old[:9]) == sorted(r[:2] for r in old)
     saved = records.saved_position(spark, f"{root}/consumer/position")
     assert saved == {0: ranges + 19, 1: ranges + 19}
