@@ -119,7 +119,8 @@ def _scanned(vectors: DataFrame, anchors: DataFrame, grid: int, schema: str,
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([f[i] for f in found], pa.int64()) for i in range(len(names))], names=names)
 
-    pairs = _blocks(vectors, "row", "column", grid, "vectors").join(
+    # Anchors are repeated along the grid.  Spark's estimate doesn't see that, and would broadcast them all.
+    pairs = _blocks(vectors, "row", "column", grid, "vectors").hint("merge").join(
         _blocks(anchors, "column", "row", grid, "anchors"), ["row", "column", "dims"])
     return pairs.select("vectors", "anchors").mapInArrow(run, schema)
 

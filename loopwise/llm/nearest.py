@@ -193,7 +193,8 @@ def _of_one_length(rows: DataFrame, is_query: Column, k: int, recall: float) ->
             for dims, *pair in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
                 yield nearest_in(*unpacked(*pair[:2], dims), *unpacked(*pair[2:], dims), k)
 
-    pairs = packed(indexed, F.col("leaf")).join(packed(queries, F.col("leaf"), 512).select(
+    # A query is repeated for every leaf it visits.  Spark's estimate doesn't see that, and would broadcast them all.
+    pairs = packed(indexed, F.col("leaf")).hint("merge").join(packed(queries, F.col("leaf"), 512).select(
         "cell", "dims", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")), ["cell", "dims"])
     return best(pairs.select("dims", "ids", "vectors", "query_ids", "queries").mapInArrow(run, FOUND), k)
 

@@ -59,3 +59,9 @@ def test_scan_reads_few_columns_of_far_vectors():
     at, scores = vertical_scan(query, columns, columns.min(1), columns.max(1), np.arange(5000), counted)
     assert at.tolist() == [0, 1, 2] and (scores == query @ columns[:, 0]).all()
     assert left[1] < 500
+
+
+def test_anchor_blocks_are_not_broadcast(spark):
+    table = spark.createDataFrame(made_up_vectors(), SCHEMA)
+    plan = hard_negatives(table, F.col("vec_id") % 50 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [row#" in plan

@@ -106,3 +106,9 @@ def test_outliers_among_tight_groups_have_all_neighbours(spark):
         (5000 + 50 * i, (8 * rng.normal(size=16)).tolist(), None, None) for i in range(20)]
     got = nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 50 == 0)
     assert {r["count"] for r in got.groupBy("query_id").count().collect()} == {5} and got.count() == 5 * 100
+
+
+def test_query_blocks_are_not_broadcast(spark):
+    table = spark.createDataFrame(made_up_vectors(), SCHEMA)
+    plan = nearest_neighbours(table, F.col("vec_id") % 50 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [cell#" in plan
