@@ -53,7 +53,7 @@ _READ_SCHEMA = (
 )
 
 
-def _single_object(line: Column) -> Column:
+def _single_object(line: Column, sub: Column) -> Column:
     """True when the text holds one JSON value and nothing after it.
 
     JSON readers stop after the first value, so trailing text is ruled out by
@@ -62,10 +62,22 @@ def _single_object(line: Column) -> Column:
     two.  Text after the first value either breaks the first array (and its
     count is not one) or closes it early (and the second array then holds one
     element, not two).
+
+    The usual line needs neither: its third closing brace is its last character,
+    and all three belong to the first value, as ``sub``, the inner part of its
+    station id, holds one.  (Escapes could hide a brace, so they are ruled out.)
     """
+    usual = (F.concat(F.substring_index(line, "}", 3), F.lit("}")) == line) & sub.endswith("}") & ~line.contains("\\")
     one = F.json_array_length(F.concat(F.lit("["), line, F.lit("]")))
     two = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]")))
-    return (one == 1) & (two == 2)
+    return F.when(usual, F.lit(True)).otherwise((one == 1) & (two == 2))
+
+
+def _whole_number(text: Column) -> Column:
+    """Integers, numeric strings and fractions (truncated toward zero); beyond
+    int32, non-numeric text, booleans, objects and arrays give null."""
+    plain = text.try_cast("int")
+    return F.when(plain.cast("string") == text, plain).otherwise(text.try_cast("decimal(38,18)").try_cast("int"))
 
 
 def _is_container(line: Column, key: str, text: Column, last_occurrence: bool = True) -> Column:
@@ -92,7 +104,7 @@ def _any(terms: list[Column]) -> Column:
 
 
 def with_feed_parse(spark: SparkSession, lines: DataFrame, line_col: str = "line",
-                    ignored_fields: Sequence[str] = ()) -> DataFrame:
+                    ignored_fields: Sequence[str] = (), spread: bool = True) -> DataFrame:
     """Add the parse of each feed line as columns.
 
     Added columns: ``reason`` (first failing check in ``REJECT_REASONS`` order,
@@ -100,24 +112,18 @@ def with_feed_parse(spark: SparkSession, lines: DataFrame, line_col: str = "line
     object with known keys and convertible values, before the heartbeat and
     required-field rules), one typed column per flat detection field, and
     ``uid_id``.  Top-level keys named in ``ignored_fields`` are allowed with any value.
+    ``spread`` is for tables, see ``spread_for_cpu``; text files split well without it.
 
-    Two projections: the first reads each line once (field texts, top-level
-    keys, shape); the second converts and decides from those columns.
+    Three projections: the first reads each line once (field texts, top-level
+    keys); the second converts the texts and tests them; the third names the reason.
     """
-    lines = spread_for_cpu(lines)
+    lines = spread_for_cpu(lines) if spread else lines
     line = F.col(line_col)
     keep = [F.col(c) for c in lines.columns]
-    # The partition id column is a deliberate optimizer barrier: ``reason``
-    # depends on it through a test that never holds, so a filter on ``reason``
-    # cannot be pushed below this projection (it would have to inline a
-    # non-deterministic expression).  Without it the filter is inlined below
-    # the read and every field access re-parses the line.
     read = lines.select(
         *keep,
         F.from_json(line, _READ_SCHEMA, _STRICT_JSON).alias("_fp"),
         F.json_object_keys(line).alias("_fp_keys"),
-        F.coalesce(_single_object(line), F.lit(False)).alias("_fp_single"),
-        F.spark_partition_id().alias("_fp_barrier"),
     )
 
     def text(name: str) -> Column:
@@ -127,9 +133,7 @@ def with_feed_parse(spark: SparkSession, lines: DataFrame, line_col: str = "line
     typed: dict[str, Column] = {}
     bad_terms: list[Column] = []
     for name in DETECTION_INT_FIELDS:
-        # Integers, numeric strings and fractions (truncated toward zero); beyond
-        # int32, non-numeric text, booleans, objects and arrays give null.
-        value = text(name).try_cast("decimal(38,18)").try_cast("int")
+        value = _whole_number(text(name))
         bad_terms.append(text(name).isNotNull() & value.isNull())
         typed[name] = value
     for name in DETECTION_TIME_FIELDS + DETECTION_TEXT_FIELDS:
@@ -150,23 +154,35 @@ def with_feed_parse(spark: SparkSession, lines: DataFrame, line_col: str = "line
     syntax_error = F.when(flagged, as_text["_corrupt"].isNotNull()).otherwise(F.lit(False))
     bad_terms.append(flagged)
 
-    known = F.array(*[F.lit(f) for f in [*DETECTION_FIELDS, *ignored_fields]])
-    not_json = F.col("_fp_keys").isNull() | ~F.col("_fp_single") | syntax_error
+    single = F.coalesce(_single_object(line, uid_sub_text), F.lit(False))
+    # The partition id column is a deliberate optimizer barrier: a filter on
+    # ``reason`` cannot be pushed below a projection with a non-deterministic
+    # column.  Without it the tests would be inlined into the filter, and the
+    # texts converted (or even the lines read) once for it and again for the output.
+    tested = read.select(
+        *keep,
+        *[typed[name].alias(f"_fp_{name}") for name in PARSED_FIELD_ORDER],
+        F.when(~uid_id_container, uid_id_text).alias("_fp_uid_id"),
+        (F.col("_fp_keys").isNull() | ~single | syntax_error).alias("_fp_not_json"),
+        F.exists("_fp_keys", lambda key: ~key.isin(*DETECTION_FIELDS, *ignored_fields)).alias("_fp_unknown"),
+        _any(bad_terms).alias("_fp_bad"),
+        F.spark_partition_id().alias("_fp_barrier"),
+    )
+
+    not_json = F.col("_fp_not_json")
     checks = {
         "null": line.isNull(),
         "heartbeat": F.coalesce(line.contains(HEARTBEAT_MARKER), F.lit(False)),
         "not_json": not_json,
-        "unknown_field": F.size(F.array_except(F.col("_fp_keys"), known)) > 0,
-        "bad_value": _any(bad_terms),
-        "missing": _any([typed[name].isNull() for name in REQUIRED_FIELDS]),
+        "unknown_field": F.col("_fp_unknown"),
+        "bad_value": F.col("_fp_bad"),
+        "missing": _any([F.col(f"_fp_{name}").isNull() for name in REQUIRED_FIELDS]),
     }
     reason = F.when(F.col("_fp_barrier") < 0, F.lit(None).cast("string"))
     for name in REJECT_REASONS:
         reason = reason.when(checks[name], F.lit(name))
     well_formed = (F.col("_fp_barrier") >= 0) & ~checks["null"] & ~not_json & ~checks["unknown_field"] & ~checks["bad_value"]
 
-    out = [F.col(c) for c in lines.columns]
-    out += [reason.alias("reason"), well_formed.alias("well_formed")]
-    out += [typed[name].alias(name) for name in PARSED_FIELD_ORDER]
-    out.append(F.when(~uid_id_container, uid_id_text).alias("uid_id"))
-    return read.select(*out)
+    return tested.select(
+        *keep, reason.alias("reason"), well_formed.alias("well_formed"),
+        *[F.col(f"_fp_{name}").alias(name) for name in PARSED_FIELD_ORDER], F.col("_fp_uid_id").alias("uid_id"))

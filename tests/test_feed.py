@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from loopwise.functions.feedjson import with_feed_parse
 from loopwise.operators import ingest
 from loopwise.plans import feed
 from tests.compare import spark_rows
@@ -183,6 +184,15 @@ def test_edge_lines(spark):
             assert got[i][1] == 16, line
 
 
+def test_text_after_the_object_is_found_behind_any_station_id(spark):
+    # Lines made up for the test.
+    whole = ['{"uID":{"sub":{"id":"1"}}}', '{"uID":{"sub":{}}} ', '{"uID":{"sub":"}"}}', '{"uID":{"sub":{}},"uID":{"sub":{}}}', "{}"]
+    more = ['{"gap":1}}}', '{"uID":{"sub":"{"}}}', r'{"uID":{"sub":"\u007d"}}}', '{"uID":{"sub":{}}}}', '{"uID":{"sub":{}}}{']
+    lines = spark.createDataFrame([(line,) for line in whole + more], "line string")
+    reasons = {r["line"]: r["reason"] for r in with_feed_parse(spark, lines).collect()}
+    assert {line for line, reason in reasons.items() if reason == "not_json"} == set(more)
+
+
 def test_drop_heartbeats_keeps_the_rest(spark, small_root):
     lines = feed.feed(spark, small_root)
     kept = feed.drop_heartbeats(spark, small_root)

@@ -17,6 +17,11 @@ def test_feed_parse_reads_each_line_once(spark, small_root):
     assert "Python" not in plan
 
 
+def test_feed_parse_converts_each_field_once(spark, small_root):
+    plan = _plan(feed.project_detection(spark, small_root))
+    assert sum("_fp#" in line and "decimal(38,18)" in line for line in plan.splitlines()) == 1
+
+
 def test_label_lookup_broadcasts_the_dimension(spark, small_root):
     plan = _plan(lookup.lookup_replace(spark, small_root))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
