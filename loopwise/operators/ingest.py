@@ -104,7 +104,7 @@ def identified_lines(checked: DataFrame) -> DataFrame:
     and ``ts`` is the payload's receive time."""
     received = F.when(F.col("rcvTime").rlike(r"\A[0-9]{1,14}\z"), F.col("rcvTime").try_cast("bigint"))
     return checked.select("collector", "seqnum", F.timestamp_millis(received).alias("ts"), "headway", "gap", "length",
-                          "swiss10Class", F.sha2("line", 256).alias("line_digest"), "reason")
+                          "swiss10Class", F.unhex(F.sha2("line", 256)).alias("line_digest"), "reason")
 
 
 def merge_feeds(*feeds: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loopwise.functions.feedjson import HEARTBEAT_MARKER, REJECT_REASONS
+from loopwise.functions.feedjson import HEARTBEAT_MARKER, REJECT_REASONS, with_feed_parse
 from loopwise.operators import congestion, ingest, quality
 from loopwise.schemas import DETECTION_COLUMNS, FEED_POSITION
 from loopwise.session import new_run_dir
@@ -21,13 +21,14 @@ def feed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "feed_lines")
 
 
-def _accepted_and_rejects(spark: SparkSession, lines: DataFrame) -> tuple[DataFrame, Callable[[], DataFrame]]:
+def _accepted_and_rejects(spark: SparkSession, lines: DataFrame,
+                          spread: bool = True) -> tuple[DataFrame, Callable[[], DataFrame]]:
     """Accepted lines with their parsed fields, and a function for the rejects per
     reason, which are counted while the accepted lines are written."""
     early, late = Observation("feed_dropped"), Observation("feed_rejects")
     heartbeat = F.col("line").contains(HEARTBEAT_MARKER)
     seen = lines.observe(early, F.count_if(F.col("line").isNull()).alias("null"), F.count_if(heartbeat).alias("heartbeat"))
-    checked, _ = ingest.with_feed_checks(spark, ingest.drop_heartbeats(seen))
+    checked = with_feed_parse(spark, ingest.drop_heartbeats(seen), spread=spread)
     reasons = [r for r in REJECT_REASONS if r not in ("null", "heartbeat")]
     counted = checked.observe(late, *[F.count_if(F.col("reason") == r).alias(r) for r in reasons])
     return counted.where(F.col("reason").isNull()), lambda: spark.createDataFrame(
@@ -58,7 +59,7 @@ def ingest_text_captures(spark: SparkSession, folder: str, target: str) -> DataF
     among other files, adds nothing.  ``ts`` is the payload's receive time, and
     reject counts per run are stored at ``<target>_rejects``.
     """
-    accepted, rejects = _accepted_and_rejects(spark, read_text_captures(spark, folder).select("collector", "line"))
+    accepted, rejects = _accepted_and_rejects(spark, read_text_captures(spark, folder).select("collector", "line"), spread=False)
     found = ingest.identified_lines(accepted).drop("reason").dropDuplicates(["collector", "line_digest"])
     done = store.committed_ids(spark, target)
     if done:

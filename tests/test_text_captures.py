@@ -8,9 +8,11 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
-from loopwise.plans.feed import ingest_text_captures
+from loopwise.operators.ingest import identified_lines
+from loopwise.plans.feed import _accepted_and_rejects, ingest_text_captures
 from loopwise.sinks import store
 from loopwise.sources.feed import read_text_captures
+from loopwise.sources.tables import SCAN_TASKS
 from loopwise.streaming.jobs import text_capture_stream
 from tests.compare import spark_rows
 from tests.feed_reference import read_line
@@ -70,3 +72,16 @@ def test_stream_forgets_lines_once_their_time_is_over(spark, tmp_path):
         time.sleep(1.2)
     assert store.read_committed(spark, str(tmp_path / "out")).count() == 4
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < 4
+
+
+def test_captures_shuffle_only_typed_fields(spark, small_root, tmp_path):
+    folder = str(tmp_path / "captures")
+    spark.read.parquet(f"{small_root}/feed_lines.parquet").where("line is not null").select(
+        "collector", "line").write.partitionBy("collector").text(folder)
+    spark.conf.set(SCAN_TASKS, "4")
+    try:
+        accepted, _ = _accepted_and_rejects(spark, read_text_captures(spark, folder), spread=False)
+        assert "Exchange" not in accepted._jdf.queryExecution().executedPlan().toString()
+        assert dict(identified_lines(accepted).dtypes)["line_digest"] == "binary"
+    finally:
+        spark.conf.unset(SCAN_TASKS)
