@@ -34,6 +34,7 @@ from loopwise.streaming.state import BatchState
 
 # A log position or line that arrives again within this time adds nothing.
 REMEMBER = "7 days"
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 def segment_stream(spark: SparkSession, source: str | DataFrame, schema, max_files: int | None) -> DataFrame:
@@ -96,8 +97,8 @@ def text_capture_stream(spark: SparkSession, folder: str, target: str, checkpoin
 
     Equal lines of a collector are one detection, however often and in whatever
     files they are delivered.  Spark's state holds a digest of each line for
-    ``remember`` after its first arrival; a copy that comes later may count
-    again.  ``target_rejects`` gets the number of invalid lines of each batch by reason.
+    ``remember`` after its first arrival, until the next lines arrive; a copy
+    that comes later may count again.  ``target_rejects`` gets the number of invalid lines of each batch by reason.
     """
     reader = spark.readStream.schema("value string, collector string").option("basePath", folder)
     if max_files_per_trigger:
@@ -116,7 +117,13 @@ def text_capture_stream(spark: SparkSession, folder: str, target: str, checkpoin
             before_commit=lambda: store.write_batch(
                 spark.createDataFrame(list(rejects.get.items()), "reason string, n bigint"), f"{target}_rejects", batch_id))
 
-    return _run(found, handle, checkpoint, "text_captures", every)
+    # A batch without lines would only go through the whole state to forget old digests, which the next one does too.
+    usual = spark.conf.get(_EMPTY_BATCHES)
+    spark.conf.set(_EMPTY_BATCHES, "false")
+    try:
+        return _run(found, handle, checkpoint, "text_captures", every)
+    finally:
+        spark.conf.set(_EMPTY_BATCHES, usual)
 
 
 # Minute counts ---------------------------------------------------------------

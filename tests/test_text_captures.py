@@ -85,3 +85,12 @@ def test_captures_shuffle_only_typed_fields(spark, small_root, tmp_path):
         assert dict(identified_lines(accepted).dtypes)["line_digest"] == "binary"
     finally:
         spark.conf.unset(SCAN_TASKS)
+
+
+def test_stream_runs_no_batch_without_lines(spark, small_root, tmp_path):
+    feed = spark.read.parquet(f"{small_root}/feed_lines.parquet").where("line is not null").select("collector", "line")
+    folder, target = str(tmp_path / "captures"), str(tmp_path / "stream")
+    for part in feed.randomSplit([0.5, 0.5], seed=5):
+        part.write.mode("append").partitionBy("collector").text(folder)
+        text_capture_stream(spark, folder, target, str(tmp_path / "checkpoint"))
+    assert store.committed_ids(spark, target) == [0, 1]
