@@ -6,6 +6,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopwise.llm.tables import corpus_table, freeing
+from loopwise.llm.tables import bound_batches, corpus_table, freeing
 
 # How the rank files' vocabularies split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,10 +43,13 @@ class Codec:
     """Encode and decode with the ranks of one file's content."""
 
     def __init__(self, ranks: bytes):
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
-        # For a text that is one match of SPLIT.
-        self.unsplit = tiktoken.Encoding("ranks-unsplit", pat_str=r"[\s\S]+", mergeable_ranks=table, special_tokens={})
+        self.table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=self.table, special_tokens={})
+
+    @cached_property
+    def unsplit(self) -> tiktoken.Encoding:
+        """For a text that is one match of SPLIT; few texts need it, and it takes as much memory as the other."""
+        return tiktoken.Encoding("ranks-unsplit", pat_str=r"[\s\S]+", mergeable_ranks=self.table, special_tokens={})
 
     def encode(self, text: str, size: int = PIECE) -> list[int]:
         ids, start = [], 0
@@ -70,6 +74,7 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     A null text is empty and has no ids; repeated rows each get a row; other
     columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     with open(rank_file, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loopwise.llm.tables import corpus_table, freeing
+from loopwise.llm.tables import bound_batches, corpus_table, freeing
 
 UNKNOWN = "und"
 # About this many documents of each language, chosen by a hash, fit the model.
@@ -172,6 +172,7 @@ def fit_languages(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> Langua
     A hash of doc_id and text picks about ``documents`` texts of each language;
     Spark counts their trigrams and keeps each language's ``TRIGRAMS`` commonest.
     """
+    bound_batches(labelled.sparkSession)
     rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     sizes = rows.groupBy("lang").count().collect()
     if not sizes:
@@ -207,6 +208,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     without letters are ``und`` with score 0.  Columns with the names of the
     new ones are replaced; all others are kept.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     new = "lang_pred string, lang_score double, lang_spans array<struct<lang:string,first:int,words:int>>"
     names = ["lang_pred", "lang_score", "lang_spans"]

@@ -46,6 +46,17 @@ BATCH_BYTES = "4m"
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let Python steps take rows in batches of ``BATCH_BYTES`` from now on, unless the session names a size.
+
+    Spark reads the size when a step runs, so steps over whole texts that leave
+    the writing to their caller set it for the session.  Spark's own size lets
+    a batch hold thousands of texts, several times over in each task.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def saved(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back.
 
@@ -54,10 +65,13 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_dir(spark, job)
-    usual = spark.conf.get(_BATCH_SETTING)
+    usual = spark.conf.get(_BATCH_SETTING, None)
     spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(_BATCH_SETTING, usual)
+        if usual is None:
+            spark.conf.unset(_BATCH_SETTING)
+        else:
+            spark.conf.set(_BATCH_SETTING, usual)
     return spark.read.schema(df.schema).parquet(path)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+import pytest
+
 import corpus_pipeline
 from loopwise.llm.tables import saved
 
@@ -44,3 +47,19 @@ def test_odd_and_empty_tables(spark, odd_root):
         for _, stage in corpus_pipeline.STAGES:
             table = saved(stage(spark, table, odd_root), "pipeline-test")
         table.count()
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.identify_languages, corpus_pipeline.encode_texts])
+def test_long_texts_reach_python_in_small_batches(spark, stage):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    # 48 MB of made-up text, which Spark's own batch size takes at once.
+    docs = spark.range(0, 400, 1, 1).selectExpr(
+        "id as doc_id", "repeat('ab ', 40000) as text", "'en' as lang", "'a' as source", "120000L as n_chars")
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    stage(spark, docs.limit(2), "")
+    saved(docs.limit(1), "pipeline-test")
+    found = [r.size for r in docs.select("text").mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 48_000_000 and max(found) < 5_000_000
